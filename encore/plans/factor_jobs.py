@@ -145,3 +145,149 @@ def user_to_user_search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_product(
         users, users.withColumnRenamed("user_id", "neighbor_id"), K, "user_id", "neighbor_id"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above. Inner products are summed left to right in double,
+# which makes them bit-identical to the Spark results.
+
+
+def _dot_sql(a: str, b: str) -> str:
+    return (
+        f"list_reduce(list_transform(range(1, len({a}) + 1), lambda i: {a}[i]::DOUBLE * {b}[i]::DOUBLE), "
+        "lambda x, y: x + y)"
+    )
+
+
+_NUMBER_SQL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+VALID_VECTOR_LINES_SQL = rf"""
+with t as (select line_no, regexp_replace(features, '^\s+|\s+$', '', 'g') as s from factor_lines),
+p as (select line_no, list_transform(string_split(regexp_replace(s, '^\[|\]$', '', 'g'), ','),
+        lambda x: try_cast(trim(x) as FLOAT)) as v
+      from t where regexp_full_match(s, '^\[ *{_NUMBER_SQL}(?: *, *{_NUMBER_SQL}){{19}} *\]$'))
+select line_no, v as features from p
+where len(v) = 20 and not list_bool_or(list_transform(v, lambda x: x is null or isnan(x) or isinf(x)))
+"""
+
+_HEALTH_SQL = """
+select '{name}' as table_name, count(*) as n_rows, count(distinct {key}) as n_ids,
+  count(*) filter (where {key} is null) as n_null_ids, (select l from lens)::int as rank,
+  count(*) filter (where features is null or len(features) <> (select l from lens)) as n_bad_length,
+  count(*) filter (where features is not null
+                   and list_bool_or(list_transform(features, lambda x: isnan(x) or isinf(x)))) as n_non_finite,
+  min(nrm) filter (where good) as min_norm, max(nrm) filter (where good) as max_norm
+from (select {key}, features,
+        sqrt(list_reduce(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE), lambda a, b: a + b)) as nrm,
+        features is not null and len(features) = (select l from lens)
+          and not list_bool_or(list_transform(features, lambda x: isnan(x) or isinf(x))) as good
+      from {name})
+"""
+
+FACTOR_TABLE_HEALTH_SQL = (
+    "with lens as (select len(features) as l from user_factors where features is not null "
+    "group by 1 order by count(*) desc, 1 limit 1) "
+    + _HEALTH_SQL.format(name="user_factors", key="user_id")
+    + " union all (with lens as (select len(features) as l from track_factors where features is not null "
+    "group by 1 order by count(*) desc, 1 limit 1) "
+    + _HEALTH_SQL.format(name="track_factors", key="track_id")
+    + ")"
+)
+
+TEST_PAIR_SCORES_SQL = f"""
+select p.user_id, p.track_id, p.count,
+  coalesce({_dot_sql('u.features', 't.features')}, 'NaN'::DOUBLE) as prediction
+from plays_test p left join user_factors u on p.user_id = u.user_id left join track_factors t on p.track_id = t.track_id
+"""
+
+TEST_RMSE_SQL = f"""
+select count(*) as n_rows, sqrt(avg(power(abs(round(prediction)) - count, 2))) as rmse,
+  sqrt(avg(power(prediction - count, 2))) as raw_rmse
+from ({TEST_PAIR_SCORES_SQL}) where not isnan(prediction) and count is not null
+"""
+
+TOP_PREDICTED_TRACKS_SQL = f"""
+select (row_number() over (order by best_score desc, track_id))::int as rank, track_id, best_score
+from (select track_id, max(prediction) as best_score from ({TEST_PAIR_SCORES_SQL})
+      where track_id is not null and not isnan(prediction) group by track_id)
+order by best_score desc, track_id limit 10
+"""
+
+_TEST_RECS_SQL = """
+select user_id, rank::int as rank, track_id, score from (
+  select q.user_id, t.track_id, {dot} as score,
+    row_number() over (partition by q.user_id order by {dot} desc, t.track_id) as rank
+  from (select * from user_factors where user_id in (select user_id from plays_test where user_id is not null)) q,
+       track_factors t
+  {where})
+where rank <= 500
+"""
+
+TEST_TOP_500_SQL = _TEST_RECS_SQL.format(dot=_dot_sql("q.features", "t.features"), where="")
+
+TEST_UNHEARD_TOP_500_SQL = _TEST_RECS_SQL.format(
+    dot=_dot_sql("q.features", "t.features"),
+    where="where not exists (select 1 from plays_train p where p.user_id = q.user_id and p.track_id = t.track_id)",
+)
+
+HEAVIEST_FACTOR_USER_SUGGESTIONS_SQL = f"""
+with u as (select p.user_id from plays_train p join user_factors f on p.user_id = f.user_id
+           group by p.user_id order by count(*) desc, p.user_id limit 1)
+select rank::int as rank, track_id, score from (
+  select t.track_id, {_dot_sql('q.features', 't.features')} as score,
+    row_number() over (order by {_dot_sql('q.features', 't.features')} desc, t.track_id) as rank
+  from (select * from user_factors where user_id in (select user_id from u)) q, track_factors t
+  where not exists (select 1 from plays_train p where p.user_id = q.user_id and p.track_id = t.track_id))
+where rank <= 10
+"""
+
+_PER_USER_METRICS_SQL = """
+with recs as ({recs}),
+truth as (select distinct user_id, track_id from plays_test where user_id is not null and track_id is not null),
+nt as (select user_id, count(*) as n_truth from truth group by user_id),
+h as (select r.user_id, r.rank, t.track_id is not null as hit
+      from recs r left join truth t on r.user_id = t.user_id and r.track_id = t.track_id),
+c as (select *, sum(hit::int) over (partition by user_id order by rank) as cum from h)
+select c.user_id, nt.n_truth, sum(hit::int)::bigint as n_hits, sum(hit::int) / 500.0 as precision_at_k,
+  coalesce(sum(case when hit then cum / rank end), 0) / nt.n_truth as average_precision
+from c join nt on c.user_id = nt.user_id group by c.user_id, nt.n_truth
+"""
+
+TEST_PER_USER_METRICS_SQL = _PER_USER_METRICS_SQL.format(recs=TEST_TOP_500_SQL)
+
+TEST_MEAN_METRICS_SQL = f"""
+select count(*) as n_users, avg(precision_at_k) as precision_at_k, avg(average_precision) as map
+from ({TEST_PER_USER_METRICS_SQL})
+"""
+
+POPULARITY_BASELINE_SQL = """
+with pop as (select track_id, row_number() over (order by n_listeners desc, total_plays desc nulls last, track_id) as rank
+             from (select track_id, count(distinct user_id) as n_listeners, sum(count) as total_plays
+                   from plays_train where track_id is not null group by track_id)),
+lst as (select * from pop where rank <= 500),
+truth as (select distinct user_id, track_id from plays_test where user_id is not null and track_id is not null),
+nt as (select user_id, count(*) as n_truth from truth group by user_id),
+h as (select t.user_id, l.rank from truth t join lst l on t.track_id = l.track_id),
+c as (select user_id, rank, row_number() over (partition by user_id order by rank) as j from h),
+pu as (select nt.user_id, nt.n_truth, count(c.rank) as n_hits, coalesce(sum(c.j / c.rank), 0) as ap_sum
+       from nt left join c on nt.user_id = c.user_id group by nt.user_id, nt.n_truth)
+select count(*) as n_users, avg(n_hits / 500.0) as precision_at_k, avg(ap_sum / n_truth) as map from pu
+"""
+
+_ALL_PAIRS_TOP_500_SQL = """
+select user_id, rank::int as rank, {item} as {item_out}, score from (
+  select q.user_id, i.{item}, {dot} as score,
+    row_number() over (partition by q.user_id order by {dot} desc, i.{item}) as rank
+  from user_factors q, {items} i)
+where rank <= 500
+"""
+
+ALL_USERS_TOP_500_TRACKS_SQL = _ALL_PAIRS_TOP_500_SQL.format(
+    item="track_id", item_out="track_id", items="track_factors", dot=_dot_sql("q.features", "i.features")
+)
+
+ALL_USERS_TOP_500_NEIGHBORS_SQL = _ALL_PAIRS_TOP_500_SQL.format(
+    item="neighbor_id",
+    item_out="neighbor_id",
+    items="(select user_id as neighbor_id, features from user_factors)",
+    dot=_dot_sql("q.features", "i.features"),
+)

@@ -109,3 +109,112 @@ def train_users_not_in_validation(spark: SparkSession, data_dir: str) -> DataFra
 
 def ground_truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ground_truth_lists(read_split(spark, data_dir, "test"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+_SPLITS_SQL = """(select 'train' as split, * from plays_train
+  union all select 'validation' as split, * from plays_validation
+  union all select 'test' as split, * from plays_test)"""
+
+INGEST_REASONS_SQL = f"""
+select split, user_id, count, track_id, __index_level_0__,
+  case when user_id is null or track_id is null then 'null_key'
+       when count is null then 'null_count'
+       when count < 1 then 'bad_count' end as reason
+from {_SPLITS_SQL}
+"""
+
+LABELED_PLAYS_SQL = f"select split, user_id, count, track_id from {_SPLITS_SQL}"
+
+SPLIT_STATISTICS_SQL = f"""
+select split, count(*) as n_rows, count(distinct user_id) as n_users, count(distinct track_id) as n_tracks,
+  min(count) as min_count, max(count) as max_count
+from {_SPLITS_SQL} group by split
+"""
+
+PLAY_COUNT_DISTRIBUTION_SQL = f"select split, count, count(*) as n_rows from {_SPLITS_SQL} group by split, count"
+
+USER_ACTIVITY_SQL = """
+select user_id, count(*) as n_rows, count(distinct track_id) as n_tracks,
+  sum(count)::bigint as total_plays, max(count) as max_count
+from plays_train where user_id is not null group by user_id
+"""
+
+TRACK_POPULARITY_SQL = """
+select track_id, n_rows, n_listeners, total_plays,
+  row_number() over (order by n_listeners desc, total_plays desc nulls last, track_id) as popularity_rank
+from (select track_id, count(*) as n_rows, count(distinct user_id) as n_listeners, sum(count)::bigint as total_plays
+      from plays_train where track_id is not null group by track_id)
+"""
+
+DUPLICATE_PAIRS_SQL = f"""
+with g as (
+  select split, user_id, track_id, count, __index_level_0__, count(*) as g
+  from {_SPLITS_SQL} where user_id is not null and track_id is not null
+  group by split, user_id, track_id, count, __index_level_0__)
+select split, user_id, track_id, sum(g)::bigint as n_rows, sum(g - 1)::bigint as n_exact_repeats,
+  count(distinct count) as n_distinct_counts, sum(count * g)::bigint as total_count
+from g group by split, user_id, track_id having sum(g) >= 2
+"""
+
+COLD_START_SQL = """
+with ku as (select distinct user_id as ku from plays_train where user_id is not null),
+kt as (select distinct track_id as kt from plays_train where track_id is not null),
+h as (select 'validation' as split, * from plays_validation union all select 'test' as split, * from plays_test),
+f as (select h.split, h.user_id, (h.user_id is not null and h.track_id is not null) as keyed,
+        ku.ku is null as cold_u, kt.kt is null as cold_t
+      from h left join ku on h.user_id = ku.ku left join kt on h.track_id = kt.kt)
+select split, count(*) as n_rows,
+  count(*) filter (where not keyed) as n_null_key,
+  count(*) filter (where keyed and cold_u) as n_cold_user,
+  count(*) filter (where keyed and cold_t) as n_cold_track,
+  count(*) filter (where keyed and (cold_u or cold_t)) as n_cold_either,
+  count(distinct user_id) filter (where user_id is not null and cold_u) as n_cold_users
+from f group by split
+"""
+
+HOLDOUT_LEAK_SQL = """
+with tp as (select distinct user_id, track_id from plays_train where user_id is not null and track_id is not null),
+v as (select * from plays_validation where user_id is not null and track_id is not null),
+t as (select * from plays_test where user_id is not null and track_id is not null)
+select 'validation' as split, count(*) as n_rows, count(tp.user_id) as n_pairs_in_train,
+  count(distinct v.user_id) as n_users, count(distinct case when o.u is not null then v.user_id end) as n_users_in_other
+from v left join tp on v.user_id = tp.user_id and v.track_id = tp.track_id
+  left join (select distinct user_id as u from t) o on v.user_id = o.u
+union all
+select 'test' as split, count(*), count(tp.user_id), count(distinct t.user_id),
+  count(distinct case when o.u is not null then t.user_id end)
+from t left join tp on t.user_id = tp.user_id and t.track_id = tp.track_id
+  left join (select distinct user_id as u from v) o on t.user_id = o.u
+"""
+
+COLLAPSED_PAIRS_SQL = """
+select user_id, track_id, sum(count)::bigint as count, count(*) as n_source_rows
+from (select distinct user_id, count, track_id, __index_level_0__ from plays_train
+      where user_id is not null and track_id is not null and count is not null and count >= 1)
+group by user_id, track_id
+"""
+
+LOW_COUNT_ROWS_SQL = "select * from plays_train where count is not null and count <= 1"
+
+_HEAVIEST_TRAIN_USER_SQL = """(select user_id from plays_train where user_id is not null
+  group by user_id order by count(*) desc, user_id limit 1)"""
+
+HEAVIEST_USER_HISTORY_SQL = f"select track_id, count from plays_train where user_id = {_HEAVIEST_TRAIN_USER_SQL}"
+
+HEAVIEST_USER_UNHEARD_SQL = f"""
+select distinct track_id from plays_train where track_id is not null
+except
+select track_id from plays_train where user_id = {_HEAVIEST_TRAIN_USER_SQL}
+"""
+
+TRAIN_USERS_NOT_IN_VALIDATION_SQL = """
+select distinct user_id from plays_train where user_id is not null
+  and user_id not in (select user_id from plays_validation where user_id is not null)
+"""
+
+TEST_TRUTH_LISTS_SQL = """
+select user_id, coalesce(list_sort(list_distinct(list(track_id))), []::varchar[]) as true_tracks
+from plays_test where user_id is not null group by user_id
+"""
