@@ -137,7 +137,9 @@ def top_k_inner_product(
     )
     n_items = it.count()
     n_queries = q.count()
-    schema = f"_q string, _i string, score double, rank int"
+    qtype = q.schema["_q"].dataType.simpleString()
+    itype = it.schema["_i"].dataType.simpleString()
+    schema = f"_q {qtype}, _i {itype}, score double, rank int"
     if n_items == 0 or n_queries == 0 or k <= 0:
         return spark.createDataFrame([], schema).select(
             F.col("_q").alias(query_key), "rank", F.col("_i").alias(out_item_key), "score"
@@ -162,7 +164,7 @@ def top_k_inner_product(
         )
         q_rep = q_rep.join(seen, ["_q", "_ib"], "left")
     else:
-        q_rep = q_rep.withColumn("_seen", F.lit(None).cast("array<string>"))
+        q_rep = q_rep.withColumn("_seen", F.lit(None).cast(f"array<{itype}>"))
     q_rep = q_rep.select("_qb", "_ib", "_q", "_qv", "_seen")
     i_rep = i_rep.select("_qb", "_ib", "_i", "_iv")
 
