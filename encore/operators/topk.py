@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_ITEMS_PER_BLOCK = 65536
-DEFAULT_QUERIES_PER_BLOCK = 1024
+DEFAULT_QUERIES_PER_BLOCK = 2048
+MIN_QUERIES_PER_BLOCK = 256
 # scores held at once per task: rows x items of one tile
 TILE_CELLS = 4_000_000
 
@@ -46,30 +47,57 @@ def top_k_per_row(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.nda
     Returns (row, col, rank) arrays sorted by row then rank; ``-inf`` marks excluded cells and is
     never returned, so a row may yield fewer than k entries. NaN scores rank above all others.
     """
-    n_rows, n_cols = s.shape
-    if n_rows == 0 or n_cols == 0 or k <= 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    # NaN sorts as the largest value, as in Spark and SQL orderings
-    key = np.where(np.isnan(s), np.inf, s)
+    rows, cols = _candidates(s, k, np.zeros(s.shape[0]))
+    return _rank_candidates(rows, cols, s[rows, cols], s.shape[0], k)
+
+
+def _candidates(approx: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells whose score is within ``slack`` (per row) of the row's k-th largest, excluding -inf."""
+    n_rows, n_cols = approx.shape
+    key = np.where(np.isnan(approx), np.inf, approx)
     if k < n_cols:
-        part = np.argpartition(-key, k - 1, axis=1)[:, :k]
-        kth = np.take_along_axis(key, part, axis=1).min(axis=1)
-        greater = key > kth[:, None]
-        n_greater = greater.sum(axis=1)
-        equal = key == kth[:, None]
-        take = greater | (equal & (np.cumsum(equal, axis=1) <= (k - n_greater)[:, None]))
+        kth = np.partition(key, n_cols - k, axis=1)[:, n_cols - k]
+        take = key >= (kth - slack)[:, None]
     else:
         take = np.ones_like(key, dtype=bool)
     take &= key != -np.inf
-    rows, cols = np.nonzero(take)
-    vals = key[rows, cols]
-    # NaN first (as the largest), then score descending, then column ascending
-    order = np.lexsort((cols, -vals, rows))
+    return np.nonzero(take)
+
+
+def _rank_candidates(rows, cols, scores, n_rows: int, k: int):
+    """Order candidates by row, score descending (NaN first), column ascending; keep k per row."""
+    key = np.where(np.isnan(scores), np.inf, scores)
+    order = np.lexsort((cols, -key, rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_rows))
     rank = np.arange(len(rows)) - starts[rows] + 1
-    return rows, cols, rank
+    keep = rank <= k
+    return rows[keep], cols[keep], rank[keep]
+
+
+def top_k_exact(q: np.ndarray, items: np.ndarray, k: int, excluded=None):
+    """Top k items per query row by exact left-to-right inner product, ties to the smaller column.
+
+    A BLAS product ranks all cells first; its rounding differs from the exact sum by less than
+    ``4 d eps |q|_1 max|y|`` in any summation order, so every cell that could belong to the exact
+    top k lies within twice that bound of the row's k-th BLAS score. Only those candidates are
+    re-scored exactly. ``excluded`` is an optional list of column arrays, one per row.
+    Returns (row, col, rank, score).
+    """
+    d = q.shape[1]
+    approx = q @ items.T
+    if excluded is not None:
+        for r, cols in enumerate(excluded):
+            if cols is not None and len(cols):
+                approx[r, cols] = -np.inf
+    bound = 4.0 * d * np.finfo(np.float64).eps * np.abs(q).sum(axis=1) * (np.abs(items).max() if items.size else 0.0)
+    rows, cols = _candidates(approx, k, 2.0 * bound + 1e-300)
+    exact = q[rows, 0] * items[cols, 0]
+    for j in range(1, d):
+        exact += q[rows, j] * items[cols, j]
+    keep_rows, keep_cols, rank = _rank_candidates(rows, cols, exact, q.shape[0], k)
+    pos = np.searchsorted(rows * items.shape[0] + cols, keep_rows * items.shape[0] + keep_cols)
+    return keep_rows, keep_cols, rank, exact[pos]
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -91,17 +119,18 @@ def _block_kernel(k: int, qkey: str, ikey: str, has_seen: bool):
         frames = []
         for start in range(0, len(qids), tile):
             stop = min(start + tile, len(qids))
-            s = exact_scores(qmat[start:stop], mat)
+            excluded = None
             if has_seen:
-                for r, seen in enumerate(queries["_seen"].iloc[start:stop]):
+                excluded = []
+                for seen in queries["_seen"].iloc[start:stop]:
                     if seen is not None and len(seen):
-                        cols = [position[t] for t in seen if t in position]
-                        if cols:
-                            s[r, cols] = -np.inf
-            rows, cols, rank = top_k_per_row(s, k)
+                        excluded.append(np.asarray([position[t] for t in seen if t in position], dtype=np.int64))
+                    else:
+                        excluded.append(None)
+            rows, cols, rank, score = top_k_exact(qmat[start:stop], mat, k, excluded)
             frames.append(
                 pd.DataFrame(
-                    {qkey: qids[start + rows], ikey: ids[cols], "score": s[rows, cols], "rank": rank.astype("int32")}
+                    {qkey: qids[start + rows], ikey: ids[cols], "score": score, "rank": rank.astype("int32")}
                 )
             )
         return pd.concat(frames, ignore_index=True)
@@ -146,7 +175,12 @@ def top_k_inner_product(
         )
     ni = max(1, math.ceil(n_items / items_per_block))
     parallelism = spark.sparkContext.defaultParallelism
-    nq = max(math.ceil(n_queries / queries_per_block), min(parallelism, math.ceil(n_queries / 64)))
+    # enough query blocks for about two tasks per core, but never fewer than MIN_QUERIES_PER_BLOCK
+    # queries per block, since every query block receives a copy of every item block
+    nq = max(
+        math.ceil(n_queries / queries_per_block),
+        min(2 * parallelism, math.ceil(n_queries / min(MIN_QUERIES_PER_BLOCK, queries_per_block))),
+    )
 
     qb = q.withColumn("_qb", F.pmod(F.xxhash64("_q"), F.lit(nq)).cast("int"))
     ib = it.withColumn("_ib", F.pmod(F.xxhash64("_i"), F.lit(ni)).cast("int"))
