@@ -26,8 +26,9 @@ from encore.llm.text import Texts, slices, span_hashes
 
 COORDINATES = 64
 RUNS = 8
-SMALL = 512  # texts that are compared by brute force
-MAX_DEPTH = 24
+SMALL = 4096  # texts that are compared by brute force
+TWICE_DEPTH = 2  # splits that may draw two coordinates
+MAX_DEPTH = 12
 BLOCK = 1024  # texts on each side of an exact comparison
 
 
@@ -122,7 +123,8 @@ def candidate_edges(texts: DataFrame, threshold: float) -> DataFrame:
     def split(level: DataFrame, depth: int) -> DataFrame:
         draw = lambda salt: F.pmod(F.xxhash64("node", F.lit(depth), F.lit(salt)), F.lit(COORDINATES)).cast("int")
         child = lambda at: F.xxhash64("node", at, F.element_at("sketch", at + 1))
-        twice = F.pmod(F.xxhash64("node", F.lit("twice")), F.lit(1000)) < int(1000 * odds)
+        # later splits only meet large groups of like texts, which many paths connect; copies must not pile up there
+        twice = F.pmod(F.xxhash64("node", F.lit("twice")), F.lit(1000)) < (int(1000 * odds) if depth < TWICE_DEPTH else 0)
         nodes = F.when(twice & (draw(1) != draw(2)), F.array(child(draw(1)), child(draw(2)))).otherwise(F.array(child(draw(1))))
         return level.select("same", F.explode(nodes).alias("node"))
 
