@@ -27,37 +27,22 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_ITEMS_PER_BLOCK = 65536
-DEFAULT_QUERIES_PER_BLOCK = 2048
+DEFAULT_QUERIES_PER_BLOCK = 16384
+# small query tables are still cut into this many blocks of at least MIN_QUERIES_PER_BLOCK, to use several cores
+SMALL_TABLE_BLOCKS = 16
 MIN_QUERIES_PER_BLOCK = 256
 # scores held at once per task: rows x items of one tile
 TILE_CELLS = 4_000_000
 
 
-def exact_scores(q: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Score matrix (queries x items) in double, summed left to right over dimensions."""
-    s = q[:, 0:1] * items[:, 0]
-    for j in range(1, q.shape[1]):
-        s += q[:, j : j + 1] * items[:, j]
-    return s
-
-
-def top_k_per_row(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row the k largest finite scores, ties to the smaller column index.
-
-    Returns (row, col, rank) arrays sorted by row then rank; ``-inf`` marks excluded cells and is
-    never returned, so a row may yield fewer than k entries. NaN scores rank above all others.
-    """
-    rows, cols = _candidates(s, k, np.zeros(s.shape[0]))
-    return _rank_candidates(rows, cols, s[rows, cols], s.shape[0], k)
-
-
 def _candidates(approx: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cells whose score is within ``slack`` (per row) of the row's k-th largest, excluding -inf."""
     n_rows, n_cols = approx.shape
     key = np.where(np.isnan(approx), np.inf, approx)
     if k < n_cols:
         kth = np.partition(key, n_cols - k, axis=1)[:, n_cols - k]
-        take = key >= (kth - slack)[:, None]
+        least = np.where(np.isfinite(kth) & np.isfinite(slack), kth - slack, -np.inf)
+        take = key >= least[:, None]
     else:
         take = np.ones_like(key, dtype=bool)
     take &= key != -np.inf
@@ -85,16 +70,29 @@ def top_k_exact(q: np.ndarray, items: np.ndarray, k: int, excluded=None):
     Returns (row, col, rank, score).
     """
     d = q.shape[1]
-    approx = q @ items.T
+    finite = np.isfinite(items).all(axis=1)
+    odd = np.flatnonzero(~finite)
+    with np.errstate(invalid="ignore", over="ignore"):
+        approx = q @ items.T
+        peak = np.abs(items[finite]).max() if finite.any() else 0.0
+        bound = 4.0 * d * np.finfo(np.float64).eps * np.abs(q).sum(axis=1) * peak
+    # an item with a NaN or infinite element has no usable bound: it takes no part in the cut and is always scored exactly
+    approx[:, odd] = -np.inf
+    always = np.ones((q.shape[0], len(odd)), dtype=bool)
     if excluded is not None:
         for r, cols in enumerate(excluded):
             if cols is not None and len(cols):
                 approx[r, cols] = -np.inf
-    bound = 4.0 * d * np.finfo(np.float64).eps * np.abs(q).sum(axis=1) * (np.abs(items).max() if items.size else 0.0)
-    rows, cols = _candidates(approx, k, 2.0 * bound + 1e-300)
-    exact = q[rows, 0] * items[cols, 0]
-    for j in range(1, d):
-        exact += q[rows, j] * items[cols, j]
+                always[r] &= ~np.isin(odd, cols)
+    rows, cols = _candidates(approx, k, np.where(np.isfinite(bound), 2.0 * bound + 1e-300, np.inf))
+    if len(odd):
+        r, c = np.nonzero(always)
+        cells = np.sort(np.concatenate([rows * items.shape[0] + cols, r * items.shape[0] + odd[c]]))
+        rows, cols = np.divmod(cells, items.shape[0])
+    with np.errstate(invalid="ignore", over="ignore"):
+        exact = q[rows, 0] * items[cols, 0]
+        for j in range(1, d):
+            exact += q[rows, j] * items[cols, j]
     keep_rows, keep_cols, rank = _rank_candidates(rows, cols, exact, q.shape[0], k)
     pos = np.searchsorted(rows * items.shape[0] + cols, keep_rows * items.shape[0] + keep_cols)
     return keep_rows, keep_cols, rank, exact[pos]
@@ -174,12 +172,10 @@ def top_k_inner_product(
             F.col("_q").alias(query_key), "rank", F.col("_i").alias(out_item_key), "score"
         )
     ni = max(1, math.ceil(n_items / items_per_block))
-    parallelism = spark.sparkContext.defaultParallelism
-    # enough query blocks for about two tasks per core, but never fewer than MIN_QUERIES_PER_BLOCK
-    # queries per block, since every query block receives a copy of every item block
+    # every query block receives a copy of all items, so their number follows the queries alone
     nq = max(
         math.ceil(n_queries / queries_per_block),
-        min(2 * parallelism, math.ceil(n_queries / min(MIN_QUERIES_PER_BLOCK, queries_per_block))),
+        min(SMALL_TABLE_BLOCKS, math.ceil(n_queries / min(MIN_QUERIES_PER_BLOCK, queries_per_block))),
     )
 
     qb = q.withColumn("_qb", F.pmod(F.xxhash64("_q"), F.lit(nq)).cast("int"))
@@ -191,6 +187,7 @@ def top_k_inner_product(
         seen = (
             exclude.select(F.col(query_key).alias("_q"), F.col(item_key).alias("_i"))
             .where(F.col("_q").isNotNull() & F.col("_i").isNotNull())
+            .join(q.select("_q"), "_q", "left_semi")
             .distinct()
             .withColumn("_ib", F.pmod(F.xxhash64("_i"), F.lit(ni)).cast("int"))
             .groupBy("_q", "_ib")

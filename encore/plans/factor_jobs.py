@@ -9,6 +9,7 @@ from encore.operators import metrics, profiling, scoring, validation
 from encore.operators.topk import top_k_inner_product
 from encore.session import scratch_path
 from encore.sources.factors import (
+    CSV_OPTIONS,
     classify_vector_lines,
     factors_as_text,
     read_factor_lines,
@@ -29,7 +30,7 @@ def export_factors_text(spark: SparkSession, data_dir: str, include_id: bool = T
     text = factors_as_text(read_user_factors(spark, data_dir), "user_id", include_id)
     path = scratch_path(spark, "user-vectors-csv")
     write_csv(text, path)
-    return spark.read.option("header", True).schema(text.schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(text.schema).csv(path)
 
 
 def export_split_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def export_split_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     text = factors_as_text(subset, "user_id")
     path = scratch_path(spark, "test-user-vectors-csv")
     write_csv(text, path)
-    return spark.read.option("header", True).schema(text.schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(text.schema).csv(path)
 
 
 def parse_lines(spark: SparkSession, data_dir: str, rank: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -98,14 +99,16 @@ def recommend_unheard_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_recs(spark, data_dir, exclude_train=True)
 
 
-def suggest_unheard_for_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Ten unheard tracks for the factor-table user with the most train rows."""
+def suggest_unheard_for_user(spark: SparkSession, data_dir: str, k: int = 10, user_id: str | None = None) -> DataFrame:
+    """``k`` unheard tracks for one user, by default the factor-table user with the most train rows."""
     train = read_split(spark, data_dir, "train")
     users = read_user_factors(spark, data_dir)
     counts = train.join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n")
     )
     top = counts.orderBy(F.col("_n").desc(), F.col("user_id").asc()).limit(1).select("user_id")
+    if user_id is not None:
+        top = users.where(F.col("user_id") == user_id).select("user_id")
     recs = scoring.recommend(
         top, users, read_track_factors(spark, data_dir), k, exclude_seen=train.select("user_id", "track_id")
     )

@@ -17,10 +17,8 @@ def ingest_validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest")
     routed = labeled.withColumn("table", F.when(F.col("reason").isNull(), "plays").otherwise("quarantine"))
     routed.write.mode("overwrite").partitionBy("table", "split").parquet(root)
-    plays = spark.read.parquet(f"{root}/table=plays").withColumn("reason", F.lit(None).cast("string"))
-    quarantine = spark.read.parquet(f"{root}/table=quarantine")
-    cols = ["split", *PLAY_COLUMNS, "reason"]
-    return plays.select(*cols).unionByName(quarantine.select(*cols))
+    # one read with a given schema, as either table is missing when no row went there
+    return spark.read.schema(routed.schema).parquet(root).select("split", *PLAY_COLUMNS, "reason")
 
 
 def label_plays_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +73,15 @@ def collapse_repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def filter_play_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with count <= 1 (0 and negative included), as the sampling job's first step does."""
-    return cleaning.filter_play_count(read_split(spark, data_dir, "train"), min_count=None, max_count=1)
+def filter_play_count(
+    spark: SparkSession, data_dir: str, min_count: int | None = None, max_count: int | None = 1
+) -> DataFrame:
+    """Rows with a count within the bounds; by default count <= 1, 0 and negative included."""
+    return cleaning.filter_play_count(read_split(spark, data_dir, "train"), min_count=min_count, max_count=max_count)
 
 
-def preview_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.preview(read_split(spark, data_dir, "train"), 10)
+def preview_plays(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return lookup.preview(read_split(spark, data_dir, "train"), n)
 
 
 def _heaviest(spark: SparkSession, train: DataFrame) -> str:
@@ -91,16 +91,16 @@ def _heaviest(spark: SparkSession, train: DataFrame) -> str:
     return row["user_id"]
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of the user with the most train rows."""
+def user_history(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """History of one user, by default the one with the most train rows."""
     train = read_split(spark, data_dir, "train")
-    return lookup.user_history(train, _heaviest(spark, train))
+    return lookup.user_history(train, user_id or _heaviest(spark, train))
 
 
-def unheard_tracks_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog tracks never played by the user with the most train rows."""
+def unheard_tracks_for_user(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Catalog tracks that one user has never played, by default the user with the most train rows."""
     train = read_split(spark, data_dir, "train")
-    return lookup.unheard_tracks(train, _heaviest(spark, train))
+    return lookup.unheard_tracks(train, user_id or _heaviest(spark, train))
 
 
 def train_users_not_in_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import sampling
 from encore.session import scratch_path
 from encore.sources.plays import read_split
 
+LOG = logging.getLogger(__name__)
+
 
 def sample_users_keep_validation(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
     train = read_split(spark, data_dir, "train")
@@ -19,7 +23,11 @@ def bernoulli_sample_plays(spark: SparkSession, data_dir: str, fraction: float =
 
 
 def random_split_plays(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    return sampling.random_split(read_split(spark, data_dir, "train"), (0.6, 0.2, 0.2), seed=seed)
+    """Every train row with a random split; the row count of each split is logged."""
+    rows = sampling.random_split(read_split(spark, data_dir, "train"), (0.6, 0.2, 0.2), seed=seed)
+    for size in sampling.split_sizes(rows).orderBy("split").collect():
+        LOG.info("split %s: %d rows", size["split"], size["n_rows"])
+    return rows
 
 
 def store_sample(sample: DataFrame, path: str) -> DataFrame:
@@ -28,9 +36,19 @@ def store_sample(sample: DataFrame, path: str) -> DataFrame:
     return sample.sparkSession.read.parquet(path)
 
 
-def sample_store_plays(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Rows with count <= 1, rows of half the users kept at rate 0.01, stored as Parquet."""
-    sample = sampling.sample_rows_of_some_users(
-        read_split(spark, data_dir, "train"), fraction=0.01, user_share=0.5, max_count=1, seed=seed
-    )
-    return store_sample(sample, scratch_path(spark, "play-sample"))
+def sample_store_plays(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    fraction: float = 0.01,
+    user_share: float = 0.5,
+    max_count: int | None = 1,
+    seed: int = 42,
+) -> DataFrame:
+    """Rows with count <= ``max_count``, those of a share of the users kept at rate ``fraction``, stored as Parquet.
+
+    ``path`` is replaced if it exists; without one the sample goes to a new folder under the shared folder.
+    """
+    train = read_split(spark, data_dir, "train")
+    sample = sampling.sample_rows_of_some_users(train, fraction, user_share, max_count, seed)
+    return store_sample(sample, path or scratch_path(spark, "play-sample"))

@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_path
+from encore.sources.plays import table_path
 from encore.streaming import ingest, totals
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream a table stored as one file or as a folder of part files."""
+    path = table_path(data_dir, name)
+    files = spark.read.schema("_ string").parquet(path).inputFiles()
+    alone = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return (data_dir, f"{name}.parquet") if alone else (path, "*.parquet")
+
+
 def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream plays_train into a validated table and a quarantine; returns the validated table."""
     root = scratch_path(spark, "stream-ingest")
+    source, pattern = stream_source(spark, data_dir, "plays_train")
     q = ingest.start_ingest(
         spark,
-        data_dir,
+        source,
         f"{root}/plays",
         f"{root}/quarantine",
         f"{root}/_checkpoint",
-        file_glob="plays_train.parquet",
+        file_glob=pattern,
     )
     q.awaitTermination()
     return ingest.read_ingested(spark, f"{root}/plays")
@@ -26,7 +36,8 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_track_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-track totals over plays_train read as a stream; returns the final totals."""
     root = scratch_path(spark, "stream-totals")
-    for q in totals.start_track_totals(spark, data_dir, root, file_glob="plays_train.parquet"):
+    source, pattern = stream_source(spark, data_dir, "plays_train")
+    for q in totals.start_track_totals(spark, source, root, file_glob=pattern):
         q.awaitTermination()
     return totals.current_totals(spark, root)
 

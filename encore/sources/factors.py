@@ -12,6 +12,13 @@ from encore.sources.plays import check_schema, table_path
 LINE_SCHEMA = StructType([StructField("line_no", LongType(), True), StructField("features", StringType(), True)])
 
 
+# ids keep their outer spaces and quotes, and an empty id stays apart from a missing one
+CSV_OPTIONS = {
+    "header": True, "nullValue": "\\N", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def factor_schema(key: str) -> StructType:
     return StructType(
         [StructField(key, StringType(), True), StructField("features", ArrayType(FloatType(), True), True)]
@@ -52,7 +59,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     handles the whole table; ``single_file=True`` funnels everything through one writer.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_vector_csv(spark: SparkSession, path: str, key: str | None = "user_id") -> DataFrame:
@@ -60,7 +67,7 @@ def read_vector_csv(spark: SparkSession, path: str, key: str | None = "user_id")
     fields = ([StructField(key, StringType(), True)] if key else []) + [
         StructField("features", StringType(), True)
     ]
-    text = spark.read.schema(StructType(fields)).option("header", True).csv(path)
+    text = spark.read.schema(StructType(fields)).options(**CSV_OPTIONS).csv(path)
     decoded = parse_vector_text("features").alias("features")
     return text.select(key, decoded) if key else text.select(decoded)
 
