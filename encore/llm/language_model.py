@@ -6,7 +6,8 @@ documents, and how often it has occurred in this text so far. The last adapts to
 
 Word counts cover the whole corpus and are not broadcast. Documents are dealt into chunks of bounded size;
 each chunk asks for the counts of its distinct words, which one exchange by word answers, and the
-answers meet the chunk's texts again. The attention model is trained on a passage from a fixed share of the
+answers meet the chunk's texts again. A discount is taken from every training count, as a rare word's count
+overstates its chance; what it frees is the weight of the spelling. The attention model is trained on a passage from a fixed share of the
 training documents, so its data grow with the corpus: trainers start from common parameters, work
 on their own passages, and the average of their results starts the next round.
 """
@@ -34,8 +35,7 @@ PASSAGE_TOKENS = 256
 ONE_IN = 8  # training documents that give a passage
 TRAINER_PASSAGES = 2048
 ROUNDS = 2
-SPELLED = 0.1  # weight of the attention model against the training counts
-DISCOUNT = 0.75  # taken from every training count, as a rare word's count overstates its chance
+SPELLED = 0.02  # least weight of the attention model against the training counts
 OWN_DISCOUNT, OWN_WEIGHT = 0.9, 30.0  # the same for counts within the text, and how slowly these take over
 
 
@@ -147,8 +147,15 @@ def _history(token: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return before, kinds[:-1] - kinds[start], np.arange(n) - start
 
 
-def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int):
+def discount(once: int, twice: int) -> float:
+    """What to take from every count, from the numbers of words that occur once and twice in training."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once and twice else 0.75
+
+
+def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int, vocabulary: int, taken: float):
     rest = math.log10(max(1, (place == REST).sum()))
+    counted = (1 - SPELLED) / max(1, n_train)
+    new = 1 - counted * (n_train - taken * vocabulary)
 
     def slice_scores(texts: list[str], known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
@@ -172,7 +179,7 @@ def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int)
         logs = logs - np.where(following[used] == REST, rest, 0)
         spelling = np.add.reduceat(logs.astype(np.float64), np.cumsum(pieces) - pieces)
         often = count[token]
-        general = (1 - SPELLED) * np.maximum(often - DISCOUNT, 0) / max(1, n_train) + SPELLED * 10.0 ** np.maximum(spelling, -300)
+        general = counted * np.maximum(often - taken, 0) + new * 10.0 ** np.maximum(spelling, -300)
         before, kinds, at = _history(token, sizes + 1)
         again = np.maximum(before - OWN_DISCOUNT, 0)
         both = np.log10((again + (OWN_WEIGHT + OWN_DISCOUNT * kinds) * general) / (at + OWN_WEIGHT))
@@ -189,11 +196,10 @@ def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int)
         parts = [slice_scores(texts[a:b], known, counts) for a, b in slices(texts)]
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 4
         names = ("n_tokens", "n_known", "logs", "score")
-        out = docs.select(["_id", "_held", "_chunk"])
+        out = docs.select(["_id", "_held"])
         for name, column, kind in zip(names, columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64())):
             out = out.append_column(name, pa.array(column.astype(kind.to_pandas_dtype()), kind))
-        vocabulary = int(answers["first"].to_numpy(zero_copy_only=False).sum())
-        return out.append_column("v", pa.array(np.full(len(out), vocabulary), pa.int64()))
+        return out
 
     return run
 
@@ -219,11 +225,12 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     same_word = Window.partitionBy("key")
     count = F.sum("n").over(same_word)
     first = (F.row_number().over(same_word.orderBy("_chunk")) == 1) & (count > 0)
-    answers = asked.select("_chunk", "key", count.alias("c"), first.alias("first"))
-    schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, _chunk long, n_tokens long, n_known long, logs double, score double, v long"
-    scored = stored(dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(_scorer(shared, key, parameters, place, n_train), schema), "scores")
-    vocabulary = scored.groupBy("_chunk").agg(F.max("v").alias("v")).agg(F.sum("v")).first()[0] or 0
-    base = F.col("logs") - F.col("n_tokens") * math.log10(n_train + vocabulary + 1)
+    answers = stored(asked.select("_chunk", "key", count.alias("c"), first.alias("first")), "word-counts")
+    kinds = answers.where("first").agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice")).first()
+    scorer = _scorer(shared, key, parameters, place, n_train, kinds["all"], discount(kinds["once"], kinds["twice"]))
+    schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, n_tokens long, n_known long, logs double, score double"
+    scored = dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(scorer, schema)
+    base = F.col("logs") - F.col("n_tokens") * math.log10(n_train + kinds["all"] + 1)
     return scored.select(
         F.col("_id").alias(id_col), F.col("_held").alias("held_out"), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
         base.alias("base_score"), "score",
