@@ -20,6 +20,13 @@ def split_statistics(labeled: DataFrame) -> DataFrame:
     )
 
 
+def with_empty_splits(report: DataFrame, splits: tuple[str, ...]) -> DataFrame:
+    """``report`` with a row for each split that has no rows: its counts are 0, everything else is NULL."""
+    names = report.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    counts = {c: 0 for c in report.columns if c.startswith("n_")}
+    return names.join(report, "split", "left").fillna(counts).select(*report.columns)
+
+
 def play_count_distribution(labeled: DataFrame) -> DataFrame:
     """Rows per (split, count value); NULL counts form their own group."""
     return labeled.groupBy("split", "count").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import cleaning, lookup, metrics, profiling, validation
 from encore.session import scratch_path
-from encore.sources.plays import PLAY_COLUMNS, label_splits, read_split, read_splits
+from encore.sources.plays import PLAY_COLUMNS, SPLITS, label_splits, read_split, read_splits
 
 
 def ingest_validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def label_plays_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.split_statistics(label_splits(read_splits(spark, data_dir)))
+    report = profiling.split_statistics(label_splits(read_splits(spark, data_dir)))
+    return profiling.with_empty_splits(report, SPLITS)
 
 
 def play_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def duplicate_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = read_splits(spark, data_dir)
     held_out = label_splits({"validation": splits["validation"], "test": splits["test"]})
-    return profiling.cold_start_report(splits["train"], held_out)
+    return profiling.with_empty_splits(profiling.cold_start_report(splits["train"], held_out), SPLITS[1:])
 
 
 def holdout_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

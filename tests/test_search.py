@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from encore.operators import forest as fo
 from encore.operators.topk import top_k_inner_product
+from encore.plans import search_jobs
 from encore.sources.factors import read_track_factors, read_user_factors
+from encore.sources.plays import read_split
 
 
 def test_forest_places_each_track_once_per_tree_and_meets_recall(spark, sf001):
@@ -48,3 +50,29 @@ def test_recall_never_falls_as_trees_are_added(spark, sf001):
         approx = fo.ranked(fo.search(forest, users, 100, trees=t), forest, "user_id", "track_id")
         recalls.append(approx.join(exact, ["user_id", "track_id"]).count())
     assert recalls == sorted(recalls)
+
+
+def test_a_stored_index_answers_like_the_one_in_memory(spark, sf0001, tmp_path):
+    users, tracks = read_user_factors(spark, sf0001), read_track_factors(spark, sf0001)
+    forest = fo.build_forest(tracks, "track_id", trees=3, leaf_size=64)
+    fo.store_forest(forest, str(tmp_path / "index"))
+    before = fo.ranked(fo.search(forest, users, 500), forest, "user_id", "track_id").collect()
+    after = search_jobs.search_index(spark, str(tmp_path / "index"), users).collect()
+    assert before and sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def test_stored_index_job_covers_both_groups_of_users(spark, sf0001, tmp_path):
+    path = str(tmp_path / "index")
+    lists = search_jobs.search_stored_index(spark, sf0001, path)
+    users = read_user_factors(spark, sf0001)
+    for split, found in (("test", lists), ("validation", spark.read.parquet(f"{path}/validation-lists"))):
+        asked = users.join(read_split(spark, sf0001, split), "user_id", "left_semi").select("user_id")
+        got = found.select("user_id").distinct()
+        assert got.count() == asked.count() > 0 and got.exceptAll(asked).isEmpty()
+
+
+def test_mean_recall_report(spark, sf0001):
+    row = search_jobs.ann_mean_recall(spark, sf0001).first()
+    assert row.n_queries == read_user_factors(spark, sf0001).count()
+    assert 0.5 <= row.mean_recall_at_k <= 1 and 0 < row.approx_candidates_per_query <= row.exact_candidates_per_query
+    assert row.exact_seconds_per_query > 0 and row.approx_seconds_per_query > 0

@@ -11,7 +11,7 @@ from encore.operators import cleaning, encoding, lookup, metrics, profiling, sco
 from encore.operators.topk import top_k_inner_product
 from encore.session import scratch_path
 from encore.sources.factors import classify_vector_lines, factors_as_text, read_vector_csv, write_csv
-from encore.sources.plays import PLAY_SCHEMA
+from encore.sources.plays import PLAY_SCHEMA, label_splits
 
 TRAIN = [("u1", "t1", 3), ("u1", "t2", 1), ("u2", "t1", 5), ("u2", "t3", 1), ("u3", "t1", 2), ("u3", "t2", 4),
          ("u3", "t4", 1), ("u4", "t3", 7)]
@@ -161,3 +161,10 @@ def test_vector_line_validation(spark):
     assert got[0][0] == "header" and got[3][0] == "null" and got[4][0] == "empty"
     assert got[5][0] == "malformed" and got[6][0] == "malformed" and got[7][0] == "malformed"
     assert got[8][0] == "non_finite"
+
+
+def test_reports_have_a_row_for_an_empty_split(spark):
+    plays = spark.createDataFrame([("u", 2, "t", 0)], PLAY_SCHEMA)
+    labeled = label_splits({"train": plays, "test": plays.limit(0)})
+    found = profiling.with_empty_splits(profiling.split_statistics(labeled), ("train", "test"))
+    assert sorted(map(tuple, found.collect())) == [("test", 0, 0, 0, None, None), ("train", 1, 1, 1, 2, 2)]
