@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.numbering import number_rows
@@ -73,11 +73,20 @@ def track_totals(plays: DataFrame) -> DataFrame:
     )
 
 
+def _by_popularity() -> list[Column]:
+    return [F.col("n_listeners").desc(), F.col("total_plays").desc_nulls_last(), F.col("track_id").asc()]
+
+
+def most_popular(plays: DataFrame, k: int) -> DataFrame:
+    """(rank, track_id): the first ``k`` tracks of :func:`track_popularity`, without ranking the rest."""
+    first = track_totals(plays).orderBy(*_by_popularity()).limit(k)
+    return first.select(F.row_number().over(Window.orderBy(*_by_popularity())).alias("rank"), "track_id")
+
+
 def track_popularity(plays: DataFrame) -> DataFrame:
     """Track totals ranked from 1 by listeners desc, total plays desc, track_id asc."""
     totals = track_totals(plays)
-    order = [F.col("n_listeners").desc(), F.col("total_plays").desc_nulls_last(), F.col("track_id").asc()]
-    return number_rows(totals, order, name="popularity_rank", start=1).select(
+    return number_rows(totals, _by_popularity(), name="popularity_rank", start=1).select(
         "track_id", "n_rows", "n_listeners", "total_plays", "popularity_rank"
     )
 

@@ -126,14 +126,28 @@ def ranking_metrics_factor_recs(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def recommend_unheard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality of the test users' lists as they are, and without the tracks played in train.
+
+    A user whose list is empty, as every track was played, counts with 0.
+    """
+    truth = metrics.truth_pairs(read_split(spark, data_dir, "test"))
+    vectors = read_user_factors(spark, data_dir).where(F.col("features").isNotNull())
+    users = truth.select("user_id").distinct().join(vectors, "user_id", "left_semi")
+
+    def report(name: str, exclude_train: bool) -> DataFrame:
+        scored = metrics.per_user_ranking_metrics(_test_recs(spark, data_dir, exclude_train), truth, K)
+        every = users.join(scored, "user_id", "left").fillna(0.0, ["precision_at_k", "average_precision"])
+        return metrics.mean_ranking_metrics(every).select(F.lit(name).alias("lists"), "*")
+
+    return report("all", False).unionByName(report("unheard", True))
+
+
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most-listened train tracks, as one list for every test user, scored against test truth."""
-    popular = profiling.track_popularity(read_split(spark, data_dir, "train")).where(
-        F.col("popularity_rank") <= F.lit(K)
-    )
+    popular = profiling.most_popular(read_split(spark, data_dir, "train"), K)
     truth = metrics.truth_pairs(read_split(spark, data_dir, "test"))
-    ranked = popular.select(F.col("popularity_rank").cast("int").alias("rank"), "track_id")
-    per_user = metrics.shared_list_metrics(ranked, truth, K)
+    per_user = metrics.shared_list_metrics(popular, truth, K)
     return metrics.mean_ranking_metrics(per_user).select("n_users", "precision_at_k", "map")
 
 
@@ -262,6 +276,17 @@ select count(*) as n_users, avg(precision_at_k) as precision_at_k, avg(average_p
 from ({TEST_PER_USER_METRICS_SQL})
 """
 
+UNHEARD_METRICS_SQL = " union all ".join(
+    f"""
+select '{name}' as lists, count(*) as n_users, avg(coalesce(m.precision_at_k, 0)) as precision_at_k,
+  avg(coalesce(m.average_precision, 0)) as map
+from (select distinct t.user_id from plays_test t join user_factors f on f.user_id = t.user_id
+      where t.track_id is not null and f.features is not null) u
+left join ({_PER_USER_METRICS_SQL.format(recs=recs)}) m on m.user_id = u.user_id
+"""
+    for name, recs in (("all", TEST_TOP_500_SQL), ("unheard", TEST_UNHEARD_TOP_500_SQL))
+)
+
 POPULARITY_BASELINE_SQL = """
 with pop as (select track_id, row_number() over (order by n_listeners desc, total_plays desc nulls last, track_id) as rank
              from (select track_id, count(distinct user_id) as n_listeners, sum(count) as total_plays
