@@ -172,8 +172,23 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshol
     return both >= np.float32(threshold) * (size[a][:, None] + size[b] - both) * np.float32(1 - 1e-6)
 
 
+def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text on the left and on the right, the smallest text that any path of links leads to."""
+    names, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    label, (row, col) = np.arange(len(names)), np.nonzero(linked)
+    a, b = at[: len(left)][row], at[len(left) :][col]
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+        a, b = label[a], label[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return names[label[at[: len(left)]]], names[label[at[len(left) :]]]
+
+
 def _verify(n: int, threshold: float):
-    """Exact links of every text within a tile: (same, label, links)."""
+    """Exact links of every text within a tile: (same, label, links). Texts that links connect share a label."""
 
     def run(table: pa.Table) -> pa.Table:
         tile, side = table["tile"].to_numpy(), table["side"].to_numpy()
@@ -188,10 +203,9 @@ def _verify(n: int, threshold: float):
         for rows in np.split(order, np.flatnonzero(np.diff(tile[order])) + 1):
             left, right = rows[side[rows] != 2], rows[side[rows] != 1]
             linked = _links(sets, left, right, threshold) & (same[left][:, None] != same[right])
-            label = np.concatenate([np.where(linked.any(axis=1), np.where(linked, same[right], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max), same[left])])
+            label, back = _joined(linked, same[left], same[right])
             out[0].append(same[left]), out[1].append(label), out[2].append(linked @ copies[right])
             if (side[rows] != 0).any():  # two different blocks: the right one has links too
-                back = np.where(linked.any(axis=0), np.where(linked, same[left][:, None], np.iinfo(np.int64).max).min(axis=0, initial=np.iinfo(np.int64).max), same[right])
                 out[0].append(same[right]), out[1].append(back), out[2].append(copies[left] @ linked)
         return pa.table({k: pa.array(np.concatenate(v).astype(np.int64)) for k, v in zip(("same", "label", "links"), out)})
 

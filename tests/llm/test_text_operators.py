@@ -6,6 +6,7 @@ All texts are invented for these tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -13,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +28,7 @@ from encore.llm.language_model import score_texts
 from encore.llm.mixing import apply_mix, mix_sources
 from encore.llm.packing import pack_documents, place
 from encore.llm.repeats import remove_repeats
-from encore.llm.similar import one_of_each, similar_documents
+from encore.llm.similar import _verify, one_of_each, similar_documents
 from encore.llm.token_counts import Transducer, count_tokens
 from encore.llm.topk import exact_top_k, quantized
 
@@ -127,6 +129,24 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert kept == {i for i, r in rows.items() if r.class_id == i}
 
 
+def test_near_duplicates_follow_chains(spark):
+    """Each text is only like the next one of its chain; the chains' hashes come in many orders."""
+    chains = [words(100 + c, 400) for c in range(30)]
+    rows = [(4 * c + i, " ".join(w[28 * i : 28 * i + 300])) for c, w in enumerate(chains) for i in range(4)]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (i - i % 4, 1 if i % 4 in (0, 3) else 2) for i, _ in rows}
+
+
+@pytest.mark.parametrize("sides", [(0, 0, 0, 0), (1, 2, 1, 2)])
+def test_links_of_a_tile_keep_chains_together(sides):
+    chain = words(100, 400)
+    texts = [" ".join(chain[28 * i : 28 * i + 300]) for i in range(4)]
+    for same in itertools.permutations(range(4)):
+        tile = pa.table({"tile": [0] * 4, "side": sides, "same": same, "copies": [1] * 4, "text": texts})
+        found = _verify(5, 0.8)(tile).to_pydict()
+        assert dict(zip(found["same"], found["label"])) == dict.fromkeys(range(4), 0)
+
+
 def test_language_on_documents_kept_apart(spark, data_root):
     docs = jobs.read_documents(spark, os.path.join(data_root, "sf0.01"))
     away = held_out("doc_id", 3, 1)
