@@ -1,13 +1,12 @@
 """Log-probabilities of whole documents under a language model learned from the training documents.
 
-The model mixes three views of the next word: what a causal self-attention model over subword ids (see
-``attention``) makes of its spelling after the words before it, how often the word occurs in all training
-documents, and how often it has occurred in this text so far. The last adapts to a text's language and subject.
+The model is a causal self-attention model over subword ids (see ``attention``): a text's probability is the
+product of what it gives each subword, and the end, after those before. Next to it stands a baseline from
+word counts, which takes no part in the model's score.
 
 Word counts cover the whole corpus and are not broadcast. Documents are dealt into chunks of bounded size;
 each chunk asks for the counts of its distinct words, which one exchange by word answers, and the
-answers meet the chunk's texts again. A discount is taken from every training count, as a rare word's count
-overstates its chance; what it frees is the weight of the spelling. The attention model is trained on a passage from a fixed share of the
+answers meet the chunk's texts again. The attention model is trained on a passage from a fixed share of the
 training documents, so its data grow with the corpus: trainers start from common parameters, work
 on their own passages, and the average of their results starts the next round.
 """
@@ -35,8 +34,6 @@ PASSAGE_TOKENS = 256
 ONE_IN = 8  # training documents that give a passage
 TRAINER_PASSAGES = 2048
 ROUNDS = 2
-SPELLED = 0.02  # least weight of the attention model against the training counts
-OWN_DISCOUNT, OWN_WEIGHT = 0.9, 30.0  # the same for counts within the text, and how slowly these take over
 
 
 def _encoder(shared, key: str) -> Encoder:
@@ -133,29 +130,8 @@ def _distinct_words(table: pa.Table) -> pa.Table:
     return pa.table({"_chunk": pa.array(chunk), "key": pa.array(keys.view(np.int64)), "n": pa.array(total)})
 
 
-def _history(token: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: its occurrences before in the text, the distinct tokens before it, and its position."""
-    n = len(token)
-    owner, start = np.repeat(np.arange(len(sizes)), sizes), np.repeat(np.cumsum(sizes) - sizes, sizes)
-    bits = max(1, n - 1).bit_length()
-    ordered = np.sort((owner * (int(token.max()) + 1) + token) << bits | np.arange(n))
-    where, same = ordered & ((1 << bits) - 1), ordered >> bits
-    new = np.append(True, same[1:] != same[:-1])
-    before = np.empty(n, np.int64)
-    before[where] = np.arange(n) - np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    kinds = np.append(0, np.cumsum(before == 0))
-    return before, kinds[:-1] - kinds[start], np.arange(n) - start
-
-
-def discount(once: int, twice: int) -> float:
-    """What to take from every count, from the numbers of words that occur once and twice in training."""
-    return min(0.95, max(0.05, once / (once + 2 * twice))) if once and twice else 0.75
-
-
-def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int, vocabulary: int, taken: float):
+def _scorer(shared, key: str, parameters: dict, place: np.ndarray):
     rest = math.log10(max(1, (place == REST).sum()))
-    counted = (1 - SPELLED) / max(1, n_train)
-    new = 1 - counted * (n_train - taken * vocabulary)
 
     def slice_scores(texts: list[str], known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
@@ -170,21 +146,17 @@ def _scorer(shared, key: str, parameters: dict, place: np.ndarray, n_train: int,
         # all tokens in text order, with the end of each text behind its words
         token = np.full(len(words) + len(texts), len(sample))
         token[np.arange(len(words)) + np.repeat(np.arange(len(texts)), sizes)] = group
-        pieces = np.append(length, 1)[token]
-        stream = place[subwords][ragged(np.append(first[:-1], 0)[token], np.where(token == len(sample), 0, pieces))]
+        pieces = np.append(length, 0)[token]
+        stream = place[subwords][ragged(np.append(first[:-1], 0)[token], pieces)]
         edges = np.append(0, np.cumsum(sizes + 1))
-        upto = np.append(0, np.cumsum(np.where(token == len(sample), 0, pieces)))[edges]
+        upto = np.append(0, np.cumsum(pieces))[edges]
         ids, following, opening, used = _laid_out([stream[a:b] for a, b in zip(upto[:-1], upto[1:])], np.arange(attention_size))
         logs = attention.log_probabilities(parameters, ids, following, opening)[used]
         logs = logs - np.where(following[used] == REST, rest, 0)
-        spelling = np.add.reduceat(logs.astype(np.float64), np.cumsum(pieces) - pieces)
         often = count[token]
-        general = counted * np.maximum(often - taken, 0) + new * 10.0 ** np.maximum(spelling, -300)
-        before, kinds, at = _history(token, sizes + 1)
-        again = np.maximum(before - OWN_DISCOUNT, 0)
-        both = np.log10((again + (OWN_WEIGHT + OWN_DISCOUNT * kinds) * general) / (at + OWN_WEIGHT))
         total = lambda x: np.add.reduceat(x, edges[:-1])
-        return sizes + 1, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), total(both)
+        score = np.add.reduceat(logs.astype(np.float64), upto[:-1] + np.arange(len(texts)))
+        return sizes + 1, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), score
 
     attention_size = KNOWN_IDS + 2
 
@@ -209,7 +181,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
 
     Tokens are the words of the text with A to Z in lower case, and one end. The model and the counts learn from
     rows where ``held_out`` is false. ``base_score`` is the add-one unigram log10 probability from word counts,
-    ``score`` that of the model. A NULL text counts as empty and has the end alone. Without training rows
+    ``score`` that of the attention model alone. A NULL text counts as empty and has the end alone. Without training rows
     nothing is known and the attention model stays as it starts. Repeated rows count as often as they occur.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -226,8 +198,8 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     count = F.sum("n").over(same_word)
     first = (F.row_number().over(same_word.orderBy("_chunk")) == 1) & (count > 0)
     answers = stored(asked.select("_chunk", "key", count.alias("c"), first.alias("first")), "word-counts")
-    kinds = answers.where("first").agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice")).first()
-    scorer = _scorer(shared, key, parameters, place, n_train, kinds["all"], discount(kinds["once"], kinds["twice"]))
+    kinds = answers.where("first").agg(F.count(F.lit(1)).alias("all")).first()
+    scorer = _scorer(shared, key, parameters, place)
     schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, n_tokens long, n_known long, logs double, score double"
     scored = dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(scorer, schema)
     base = F.col("logs") - F.col("n_tokens") * math.log10(n_train + kinds["all"] + 1)

@@ -200,6 +200,15 @@ def test_language_model(docs, vocabulary, texts):
         assert rows[i].score < 0 and math.isfinite(rows[i].score)
 
 
+def test_language_model_knows_the_order_of_words(spark, vocabulary):
+    """Both scored texts have the same words; only one has them in the order of the training texts."""
+    cycle = "one two three four five six "
+    rows = [(i, cycle * 20) for i in range(2000)] + [(5000, cycle * 20), (5001, "six five four three two one " * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score / r.n_tokens for r in score_texts(table, F.col("doc_id") >= 5000, vocabulary).where("held_out").collect()}
+    assert score[5000] > score[5001] + 0.5
+
+
 def test_attention_gradients_and_fast_scoring():
     rng = np.random.default_rng(0)
     p = {k: v.astype(np.float64) for k, v in initial(20, np.full(20, 0.05)).items()}
