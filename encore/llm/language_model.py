@@ -6,9 +6,9 @@ word counts, which takes no part in the model's score.
 
 Word counts cover the whole corpus and are not broadcast. Documents are dealt into chunks of bounded size;
 each chunk asks for the counts of its distinct words, which one exchange by word answers, and the
-answers meet the chunk's texts again. The attention model is trained on a passage from a fixed share of the
-training documents, so its data grow with the corpus: trainers start from common parameters, work
-on their own passages, and the average of their results starts the next round.
+answers meet the chunk's texts again. The attention model is trained on the whole text of all training
+documents, cut into passages: trainers start from common parameters, work on their own passages, and the
+average of their results starts the next round.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from encore.llm.text import Texts, group_equal, lowered, ragged, slices, worker_
 CHUNK_CHARS = 8_000_000
 KNOWN_IDS = 2046  # subword ids with a place of their own in the attention model
 END, REST = 0, 1  # the end of a text, and all other ids together
+EDGE = -1  # stands for the end of a text among subword ids
 END_KEY = 1  # stands for the end among the word hashes
 PASSAGE_TOKENS = 256
-ONE_IN = 8  # training documents that give a passage
 TRAINER_PASSAGES = 2048
 ROUNDS = 2
 
@@ -40,35 +40,47 @@ def _encoder(shared, key: str) -> Encoder:
     return worker_cache(key, lambda: Encoder(Vocabulary(shared.value)))
 
 
+def _streams(encoder: Encoder, joined: Texts, begins: np.ndarray, ends: np.ndarray, starts: np.ndarray, sample: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all texts, each between two ends, and where each text's begin; equal words are encoded once."""
+    spelled = [" " + joined.joined[a:b] for a, b in zip(begins[sample].tolist(), ends[sample].tolist())]
+    subwords, first = encoder.encode(spelled)
+    pieces = np.diff(first)[group]
+    upto = np.append(0, np.cumsum(pieces))[starts]
+    flat = np.full(upto[-1] + 2 * (len(starts) - 1), EDGE, np.int64)
+    flat[ragged(upto[:-1] + 2 * np.arange(len(starts) - 1) + 1, np.diff(upto))] = subwords[ragged(first[:-1][group], pieces)]
+    return flat, upto + 2 * np.arange(len(starts))
+
+
 def passages(docs: DataFrame, shared, key: str) -> DataFrame:
-    """(ids): subword ids of one passage of each chosen document, from a place that its id decides on."""
+    """(ids): the subword ids of every text between two ends, in consecutive passages.
+
+    A passage starts with the last id of the one before, so each id but the first end follows another exactly once.
+    """
 
     def run(batches):
         encoder = _encoder(shared, key)
         for batch in batches:
-            out = []
-            for text, place in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = lowered(text).encode("utf-8", "surrogatepass").split()
-                start = place % max(1, len(words) - PASSAGE_TOKENS // 3)
-                out.append("".join(" " + w.decode("utf-8", "surrogatepass") for w in words[start : start + PASSAGE_TOKENS]))
-            ids, starts = encoder.encode(out)
-            lists = [ids[a : min(b, a + PASSAGE_TOKENS)].astype(np.int32) for a, b in zip(starts[:-1], starts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int32()))], names=["ids"])
-
-    place = F.xxhash64(F.lit("passage"), "_id")
-    chosen = docs.where(F.col("text").isNotNull() & (F.pmod(place, F.lit(ONE_IN)) == 0))
-    return chosen.select("text", F.pmod(F.xxhash64(place), F.lit(1 << 40)).alias("place")).mapInArrow(run, "ids array<int>")
-
-
-def _laid_out(lists: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Model inputs for texts given as subword ids: ids, following ids, opening blocks, and used positions."""
-    lengths = np.array([len(x) for x in lists], np.int64)
-    flat = place[np.concatenate(lists)] if lengths.sum() else np.empty(0, np.int64)
-    first, opening = attention.blocks(lengths + 1)
-    ids, following, used = (np.zeros(len(opening) * attention.BLOCK, t) for t in (np.int64, np.int64, bool))
-    at = ragged(first, lengths)
-    ids[at + 1], following[at] = flat, flat  # every text starts from the end of another
-    used[ragged(first, lengths + 1)] = True
+            texts = batch.column(0).to_pylist()
+            for a, b in slices(texts):
+                joined, begins, ends, starts, words = _words(texts[a:b])
+                flat, first = _streams(encoder, joined, begins, ends, starts, *group_equal(words))
+                count = -(-(np.diff(first) - 1) // PASSAGE_TOKENS)
+                begin = ragged(np.zeros(len(count), np.int64), count) * PASSAGE_TOKENS + np.repeat(first[:-1], count)
+                length = np.minimum(begin + PASSAGE_TOKENS + 1, np.repeat(first[1:], count)) - begin
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(flat[ragged(begin, length)].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([lists], names=["ids"])
+
+    return docs.where(F.col("text").isNotNull()).select("text").mapInArrow(run, "ids array<int>")
+
+
+def _laid_out(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Model inputs for runs of subword ids: ids, following ids, opening blocks, and used positions."""
+    lengths = np.diff(starts) - 1
+    first, opening = attention.blocks(lengths)
+    ids, following = (np.full(len(opening) * attention.BLOCK, EDGE) for _ in range(2))
+    used = np.zeros(len(ids), bool)
+    at, source = ragged(first, lengths), ragged(starts[:-1], lengths)
+    ids[at], following[at], used[at] = flat[source], flat[source + 1], True
     return ids, following, opening, used
 
 
@@ -76,24 +88,32 @@ def _trainer(start: dict[str, np.ndarray], place: np.ndarray, turn: int):
     """Parameters trained on one group of passages, as (position, value)."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, following, opening, used = _laid_out([np.asarray(x, np.int64) for x in table["ids"].to_pylist()], place)
-        done = attention.train(start, ids, following, opening, used, rate=0.01 / (1 + turn), epochs=2, seed=turn, batch=64)
+        lists = table["ids"].combine_chunks()
+        starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        ids, following, opening, used = _laid_out(lists.flatten().to_numpy(), starts)
+        done = attention.train(start, place[ids], place[following], opening, used, rate=0.01 / (1 + turn), epochs=2, seed=turn, batch=64)
         flat = np.concatenate([v.ravel() for v in done.values()]).astype(np.float64)
         return pa.table({"i": pa.array(np.arange(len(flat), dtype=np.int32)), "v": pa.array(flat)})
 
     return run
 
 
-def fit_attention(sample: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Parameters, and the place of every subword id in the model, from a stored table of passages."""
-    counts = sample.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), "id").limit(KNOWN_IDS).collect()
-    place = np.full(n_ids, REST)
-    place[[r.id for r in top]] = np.arange(2, 2 + len(top))
-    seen = np.ones(KNOWN_IDS + 2)
-    seen[2 : 2 + len(top)] += [r.n for r in top]
+def fit_attention(sample: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Parameters from a stored table of passages, and for every subword id its place in the model and its log10 share of that place.
+
+    Ids that share a place do so by how often they occur. The last entry of both arrays is that of the end.
+    """
+    counts = sample.select(F.explode(F.slice("ids", 2, PASSAGE_TOKENS)).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    often = np.zeros(n_ids + 1, np.int64)
+    for row in counts.collect():  # at most one row for each entry of the vocabulary
+        often[row.id] = row.n
+    top = np.argsort(-often[:-1], kind="stable")[:KNOWN_IDS]
+    place = np.full(n_ids + 1, REST)
+    place[top], place[EDGE] = np.arange(2, 2 + len(top)), END
+    together = np.where(place == REST, often + 1.0, 0)
+    share = np.where(place == REST, np.log10(np.maximum(together, 1) / max(1.0, together.sum())), 0)
+    seen = np.bincount(place, often, KNOWN_IDS + 2) + 1
     n = sample.count()
-    seen[END] += n
     parameters = attention.initial(len(seen), seen / seen.sum())
     groups = max(1, math.ceil(n / TRAINER_PASSAGES))
     dealt = sample.withColumn("_group", F.monotonically_increasing_id() % groups)
@@ -105,7 +125,7 @@ def fit_attention(sample: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray],
         flat = averaged.sort_values("i")["v"].to_numpy(np.float32)
         ends = np.cumsum([math.prod(s) for s in shapes.values()])
         parameters = {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, ends[:-1]))}
-    return parameters, place
+    return parameters, place, share
 
 
 def _words(texts: list[str]) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -130,9 +150,7 @@ def _distinct_words(table: pa.Table) -> pa.Table:
     return pa.table({"_chunk": pa.array(chunk), "key": pa.array(keys.view(np.int64)), "n": pa.array(total)})
 
 
-def _scorer(shared, key: str, parameters: dict, place: np.ndarray):
-    rest = math.log10(max(1, (place == REST).sum()))
-
+def _scorer(shared, key: str, parameters: dict, place: np.ndarray, share: np.ndarray):
     def slice_scores(texts: list[str], known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
         joined, begins, ends, starts, words = _words(texts)
@@ -140,26 +158,18 @@ def _scorer(shared, key: str, parameters: dict, place: np.ndarray):
         sample, group = group_equal(words)
         at = np.searchsorted(known, np.append(words[sample], np.uint64(END_KEY)))
         count = counts[at]
-        spelled = [" " + joined.joined[a:b] for a, b in zip(begins[sample].tolist(), ends[sample].tolist())]
-        subwords, first = _encoder(shared, key).encode(spelled)
-        length = np.diff(first)
         # all tokens in text order, with the end of each text behind its words
         token = np.full(len(words) + len(texts), len(sample))
         token[np.arange(len(words)) + np.repeat(np.arange(len(texts)), sizes)] = group
-        pieces = np.append(length, 0)[token]
-        stream = place[subwords][ragged(np.append(first[:-1], 0)[token], pieces)]
         edges = np.append(0, np.cumsum(sizes + 1))
-        upto = np.append(0, np.cumsum(pieces))[edges]
-        ids, following, opening, used = _laid_out([stream[a:b] for a, b in zip(upto[:-1], upto[1:])], np.arange(attention_size))
-        logs = attention.log_probabilities(parameters, ids, following, opening)[used]
-        logs = logs - np.where(following[used] == REST, rest, 0)
+        flat, first = _streams(_encoder(shared, key), joined, begins, ends, starts, sample, group)
+        ids, following, opening, used = _laid_out(flat, first)
+        logs = attention.log_probabilities(parameters, place[ids], place[following], opening)[used] + share[following[used]]
         often = count[token]
         total = lambda x: np.add.reduceat(x, edges[:-1])
-        score = np.add.reduceat(logs.astype(np.float64), upto[:-1] + np.arange(len(texts)))
+        score = np.add.reduceat(logs, first[:-1] - np.arange(len(texts)))
         return sizes + 1, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), score
 
-    attention_size = KNOWN_IDS + 2
-
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         texts = [t or "" for t in docs["text"].to_pylist()]
         known = answers["key"].to_numpy().view(np.uint64)
@@ -190,7 +200,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1
     size = rows.agg(F.sum(F.length("text")).alias("chars"), F.sum(F.when(~F.col("_held"), words)).alias("n")).first()
     n_train, chunks = size.n or 0, max(1, math.ceil((size.chars or 0) / CHUNK_CHARS))
-    parameters, place = fit_attention(stored(passages(rows.where(~F.col("_held")), shared, key), "passages"), 1 + max(Vocabulary(tokenizer_json).all_ids()))
+    fitted = fit_attention(stored(passages(rows.where(~F.col("_held")), shared, key), "passages"), 1 + max(Vocabulary(tokenizer_json).all_ids()))
 
     dealt = rows.withColumn("_chunk", F.pmod(F.xxhash64("_id", "text"), F.lit(chunks)))
     asked = dealt.groupBy("_chunk").applyInArrow(_distinct_words, "_chunk long, key long, n long")
@@ -199,7 +209,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     first = (F.row_number().over(same_word.orderBy("_chunk")) == 1) & (count > 0)
     answers = stored(asked.select("_chunk", "key", count.alias("c"), first.alias("first")), "word-counts")
     kinds = answers.where("first").agg(F.count(F.lit(1)).alias("all")).first()
-    scorer = _scorer(shared, key, parameters, place)
+    scorer = _scorer(shared, key, *fitted)
     schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, n_tokens long, n_known long, logs double, score double"
     scored = dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(scorer, schema)
     base = F.col("logs") - F.col("n_tokens") * math.log10(n_train + kinds["all"] + 1)

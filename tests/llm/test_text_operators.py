@@ -24,7 +24,7 @@ from encore.llm.attention import distributions, forward, gradients, initial, log
 from encore.llm.bpe import Encoder, Vocabulary
 from encore.llm.fingerprints import edited, fingerprint_documents
 from encore.llm.language import held_out, identify, prototypes
-from encore.llm.language_model import score_texts
+from encore.llm.language_model import passages, score_texts
 from encore.llm.mixing import apply_mix, mix_sources
 from encore.llm.packing import pack_documents, place
 from encore.llm.repeats import remove_repeats
@@ -200,6 +200,18 @@ def test_language_model(docs, vocabulary, texts):
         assert rows[i].score < 0 and math.isfinite(rows[i].score)
 
 
+def test_attention_learns_from_every_subword(docs, spark, vocabulary, library, texts):
+    given = docs.select(F.col("doc_id").alias("_id"), "text")
+    found = [r.ids for r in passages(given, spark.sparkContext.broadcast(vocabulary), "every subword").collect()]
+    follows = Counter(pair for ids in found for pair in zip(ids, ids[1:]))
+    expected = Counter()
+    for text in texts:
+        if text is not None:
+            ids = [i for w in WORD.findall(text) for i in library.encode(" " + w.lower(), add_special_tokens=False).ids]
+            expected.update(zip([-1, *ids], [*ids, -1]))
+    assert follows == expected and max(map(len, found)) <= 257
+
+
 def test_language_model_knows_the_order_of_words(spark, vocabulary):
     """Both scored texts have the same words; only one has them in the order of the training texts."""
     cycle = "one two three four five six "
