@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import with_language
 from encore.llm import fixity, jobs
 from encore.llm.attention import distributions, forward, gradients, initial, log_probabilities
 from encore.llm.bpe import Encoder, Vocabulary
@@ -161,6 +162,13 @@ def test_language_of_odd_texts(docs, spark):
     assert {r._language.lang for r in identify(docs, *prototypes(docs.limit(0))).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(docs):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = with_language(docs.sparkSession, bare, "").collect()
+    assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} - {0, 1, 2}
+    assert {r.lang for r in kept} == {None}
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     order = sorted(range(len(texts)), reverse=True)
