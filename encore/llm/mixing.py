@@ -52,7 +52,8 @@ def block_quotas(targets: DataFrame, block: int, most: float) -> DataFrame:
     """``targets`` with ``blocks``, the quota of each source: Sainte-Lague over all blocks of the mix.
 
     With S sources and H blocks, every source surely gets what a divisor slightly too large gives
-    it; at most S blocks are then left, and these go to the highest quotients.
+    it; at most S blocks are then left, and these go to the highest quotients. A source with a target
+    too small for any block gets one all the same, so that none is missing from the mix.
     """
     everything = Window.partitionBy()
     total, n = F.sum("target").over(everything), F.count(F.lit(1)).over(everything)
@@ -69,7 +70,8 @@ def block_quotas(targets: DataFrame, block: int, most: float) -> DataFrame:
     won = seats.where(F.col("target") > 0).withColumn("_rank", rank).where(F.col("_rank") <= F.col("_left"))
     won = won.groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("_won"))
     capacity = F.floor(F.ceil(F.col("source_size") / block) * most).cast("long")
-    blocks = F.least(F.col("_sure") + F.coalesce("_won", F.lit(0)), capacity)
+    least = F.when(F.col("target") > 0, 1).otherwise(0)
+    blocks = F.least(F.greatest(F.col("_sure") + F.coalesce("_won", F.lit(0)), least), capacity)
     return table.join(won, F.col("source").eqNullSafe(F.col("_source")), "left").select("source", "source_size", "target", blocks.alias("blocks"))
 
 

@@ -195,6 +195,12 @@ def test_mix_reaches_its_targets(docs, spark, data_root):
     assert written.columns == docs.columns
 
 
+def test_mix_has_every_source_with_words(spark):
+    rows = [(1, "large", " ".join(words(5, 5000))), (2, "small", "only three words"), (3, "none", "")]
+    taken = {r.source: r.taken for r in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert 0 < taken["small"] <= 6 and taken["none"] == 0 and taken["large"] > 5000
+
+
 def test_language_model(docs, vocabulary, texts):
     rows = {r.doc_id: r for r in score_texts(docs, held_out("doc_id", 7, 2), vocabulary).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
