@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.collocations import collocations
 from encore.llm.fingerprints import fingerprint_documents
+from encore.llm.infill import infill_examples, restored_text
 from encore.llm.language import held_out, identify, prototypes
 from encore.llm.language_model import score_texts
+from encore.llm.licenses import scan_licenses
 from encore.llm.mixing import mix_sources
 from encore.llm.packing import pack_documents
 from encore.llm.repeats import remove_repeats
@@ -77,3 +80,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return fingerprint_documents(read_documents(spark, data_dir))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences the notices in each document name, and where."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, as digests of the example and of the text restored from it."""
+    found = infill_examples(read_documents(spark, data_dir))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations(read_documents(spark, data_dir))
