@@ -250,7 +250,7 @@ def phrase_counts(texts: DataFrame, min_count: int, group_suffixes: int = GROUP_
         for lang in {lang for lang, *_ in over}:
             divided.pairs[lang] = tuple(pa.array([r[k] for r in over if r[0] == lang], pa.large_binary()) for k in (1, 2))
     sent = texts.mapInArrow(_suffix_sender(n_groups, divided), SENT)
-    trees = sent.groupBy("_group").applyInArrow(_tree_reader(min_count), COUNTS)
+    trees = sent.repartition(n_groups, "_group").groupBy("_group").applyInArrow(_tree_reader(min_count), COUNTS)
     for part in counted:
         trees = trees.unionByName(part.where(F.col("n") >= min_count))
     return stored(trees, "phrase-counts"), totals
