@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import metrics, profiling, scoring, validation
+from encore.operators.fold_in import fold_in
 from encore.operators.topk import top_k_inner_product
-from encore.session import scratch_path
+from encore.session import checkpoint, scratch_path
 from encore.sources.factors import (
     CSV_OPTIONS,
     classify_vector_lines,
@@ -151,6 +152,19 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.mean_ranking_metrics(per_user).select("n_users", "precision_at_k", "map")
 
 
+def fold_in_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Vectors for train users without one, from the stored track vectors; written to ``path`` like user_factors.
+
+    Rows of the play table that are equal in every column count once.
+    """
+    known = read_user_factors(spark, data_dir).select("user_id")
+    plays = read_split(spark, data_dir, "train").join(known, "user_id", "left_anti").distinct()
+    path = path or scratch_path(spark, "folded-in-users")
+    found = checkpoint(fold_in(plays, read_track_factors(spark, data_dir)))
+    found.select("user_id", "features").write.parquet(path)
+    return found
+
+
 def mips_exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_product(
         read_user_factors(spark, data_dir), read_track_factors(spark, data_dir), K, "user_id", "track_id"

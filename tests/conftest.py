@@ -13,7 +13,7 @@ from encore.session import local_session
 
 TABLES = [
     "plays_train", "plays_validation", "plays_test", "user_factors", "track_factors", "factor_lines",
-    "tuning_trials",
+    "tuning_trials", "play_events",
 ]
 
 

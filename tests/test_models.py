@@ -8,7 +8,10 @@ from dataclasses import replace
 import numpy as np
 
 from encore.operators import als, scoring
-from encore.sources.plays import PLAY_SCHEMA
+from encore.operators.fold_in import fold_in
+from encore.plans import factor_jobs, model_jobs
+from encore.sources.factors import read_track_factors, read_user_factors
+from encore.sources.plays import PLAY_SCHEMA, read_split
 
 
 def u(salt: str, *keys) -> float:
@@ -38,9 +41,9 @@ def implicit_residual(rows, users, tracks, cfg):
         a, b, n = gram.copy(), np.zeros(cfg.rank), 0
         for tid, counts in pairs.items():
             c = 1 + cfg.alpha * np.abs(np.asarray(counts, dtype=np.float64))
-            a += (c.sum() - 1) * np.outer(y[tid], y[tid])
+            a += (c - 1).sum() * np.outer(y[tid], y[tid])
             b += c[np.asarray(counts) > 0].sum() * y[tid]
-            n += len(counts)
+            n += (np.asarray(counts) > 0).sum()
         a += cfg.reg_param * n * np.eye(cfg.rank)
         grad = a @ x - b
         pos = x > 0
@@ -53,13 +56,13 @@ def implicit_residual(rows, users, tracks, cfg):
 def test_implicit_fit_is_optimal_with_repeats_and_zero_counts(spark):
     rows = planted_rows()
     # made-up irregular rows: a repeated pair, a zero count and a negative count
-    extra = [("u0", 2, "t0", 90001), ("u0", 3, "t0", 90002), ("u1", 0, "t5", 90003), ("u2", -1, "t6", 90004)]
+    extra = [("nothing", 0, "t7", 90005), ("u0", 2, "t0", 90001), ("u0", 3, "t0", 90002), ("u1", 0, "t5", 90003), ("u2", -1, "t6", 90004)]
     data = rows + extra
     cfg = replace(als.IMPLICIT, rank=4, num_blocks=2)
     model = als.fit(spark.createDataFrame(data, PLAY_SCHEMA), cfg)
     users = {r.user_id: r.features for r in model.user_factors.collect()}
     tracks = {r.track_id: r.features for r in model.track_factors.collect()}
-    assert all(min(v) >= 0 for v in users.values())
+    assert all(min(v) >= 0 for v in users.values()) and set(users["nothing"]) == {0.0}
     worst, violations = implicit_residual(data, users, tracks, cfg)
     assert worst <= 1e-4
     assert violations == 0
@@ -92,3 +95,43 @@ def test_explicit_fit_solves_normal_equations(spark):
         b = y.T @ r
         worst = max(worst, np.linalg.norm(a @ users[uid] - b) / np.linalg.norm(b))
     assert worst <= 1e-4
+
+
+def test_folded_in_vectors_minimise_the_loss(spark, sf0001):
+    found = {r.user_id: r for r in factor_jobs.fold_in_users(spark, sf0001).collect()}
+    tracks = {r.track_id: np.asarray(r.features, np.float64) for r in read_track_factors(spark, sf0001).collect()}
+    known = {r.user_id for r in read_user_factors(spark, sf0001).collect()}
+    counts: dict[str, dict[str, int]] = {}
+    for r in read_split(spark, sf0001, "train").distinct().collect():
+        if r.user_id is not None and r.user_id not in known and (r["count"] or 0) >= 1 and r.track_id in tracks:
+            of_user = counts.setdefault(r.user_id, {})
+            of_user[r.track_id] = of_user.get(r.track_id, 0) + r["count"]
+    assert found.keys() == counts.keys() and found
+    y = np.stack(list(tracks.values()))
+    for user, plays in counts.items():
+        p = np.array([t in plays for t in tracks])
+        c = np.array([1 + 10 * plays.get(t, 0) for t in tracks])
+        x = np.asarray(found[user].features, np.float64)
+        slope = lambda v: -2 * ((c * (p - y @ v))[:, None] * y).sum(0) + 0.2 * len(plays) * v
+        gradient, scale = slope(x), np.linalg.norm(slope(0 * x))
+        assert (x >= 0).all() and (np.abs(gradient[x > 0]) <= 1e-4 * scale).all() and (gradient >= -1e-4 * scale).all()
+        assert found[user].n_tracks == len(plays)
+        assert np.isclose(found[user].loss, (c * (p - y @ x) ** 2).sum() + 0.1 * len(plays) * x @ x, rtol=1e-5)
+
+
+def test_folding_in_without_tracks_or_plays(spark, sf0001):
+    tracks = read_track_factors(spark, sf0001)
+    plays = spark.createDataFrame([("u", 0, "t", 1), (None, 2, "t", 2), ("u", 3, None, 3)], PLAY_SCHEMA)
+    assert fold_in(plays, tracks).collect() == [] == fold_in(plays, tracks.limit(0)).collect()
+
+
+def test_planted_clusters_are_found(spark, sf001):
+    row = model_jobs.implicit_fit_planted_clusters(spark, sf001).first()
+    assert row.n_recommendations == 10 * row.n_users > 0
+    assert row.inside_share >= 0.95 and 0.1 < row.chance_share < 0.15
+
+
+def test_holdout_by_time(spark, sf001):
+    rows = {r.split: r for r in model_jobs.time_holdout_evaluate(spark, sf001).collect()}
+    assert rows.keys() == {"validation", "test"}
+    assert all(r.n_users > 0 and r.n_left_out > 0 and 0 < r.precision_at_k <= 1 and 0 < r.map <= 1 for r in rows.values())
