@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_path
 from encore.sources.plays import table_path
-from encore.streaming import ingest, totals
+from encore.streaming import hourly, ingest, totals
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -42,6 +42,14 @@ def stream_track_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.current_totals(spark, root)
 
 
+def stream_hourly_track_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners of every track in every hour, from play_events read as a stream."""
+    root = scratch_path(spark, "stream-hourly")
+    source, pattern = stream_source(spark, data_dir, "play_events")
+    hourly.start_hourly_chart(spark, source, root, file_glob=pattern).awaitTermination()
+    return hourly.hourly_chart(spark, root)
+
+
 # Reference SQL (DuckDB): what the streams hold once every file has been consumed.
 
 VALID_TRAIN_ROWS_SQL = """
@@ -55,3 +63,11 @@ from plays_train
 where user_id is not null and track_id is not null and count is not null and count >= 1
 group by track_id
 """
+
+HOURLY_PLAYS_SQL = """
+select to_timestamp(floor(epoch(played_at) / 3600) * 3600) at time zone 'UTC' as window_start, track_id,
+    count(distinct event_id) as n_plays, count(distinct user_id) as n_listeners
+from play_events
+where user_id is not null and track_id is not null and played_at <= received_at and received_at <= played_at + interval 2 hours
+group by 1, 2
+"""

@@ -11,20 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from encore.sources.plays import PLAY_COLUMNS, PLAY_SCHEMA, rejection_reason
 
 
-def read_play_stream(
-    spark: SparkSession, source: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+def read_file_stream(
+    spark: SparkSession, source: str, schema: StructType, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of play rows from the Parquet files in folder ``source`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(PLAY_SCHEMA).option("pathGlobFilter", file_glob)
+    """A stream of rows from the Parquet files in folder ``source`` whose names match ``file_glob``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
+def read_play_stream(
+    spark: SparkSession, source: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of play rows from the files in folder ``source``."""
+    return read_file_stream(spark, source, PLAY_SCHEMA, file_glob, max_files_per_trigger)
+
+
 def _batch_writer(target: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         labeled = batch.withColumn("reason", rejection_reason()).persist()

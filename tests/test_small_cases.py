@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import cleaning, encoding, lookup, metrics, profiling, scoring
+from encore.operators import also_played, cleaning, encoding, lookup, metrics, profiling, scoring
 from encore.operators.topk import top_k_inner_product
 from encore.session import scratch_path
 from encore.sources.factors import classify_vector_lines, factors_as_text, read_vector_csv, write_csv
@@ -168,3 +169,18 @@ def test_reports_have_a_row_for_an_empty_split(spark):
     labeled = label_splits({"train": plays, "test": plays.limit(0)})
     found = profiling.with_empty_splits(profiling.split_statistics(labeled), ("train", "test"))
     assert sorted(map(tuple, found.collect())) == [("test", 0, 0, 0, None, None), ("train", 1, 1, 1, 2, 2)]
+
+
+@pytest.mark.parametrize("long_lists, chunk", [(0, 3), (2, 3), (6, 256), (12, 1)])
+def test_also_played_equals_comparing_all_audiences(spark, long_lists, chunk):
+    rng = random.Random(long_lists)
+    heard = {f"u{u}": {f"t{rng.randrange(30) if u > 4 else t}" for t in range(30 if u == 0 else 20 if u < 5 else rng.randrange(1, 9))} for u in range(25)}
+    rows = [(u, t, 1) for u, tracks in heard.items() for t in tracks]
+    audience = {t: {u for u in heard if t in heard[u]} for t in set().union(*heard.values())}
+    want = []
+    for a, of_a in audience.items():
+        near = [(-len(of_a & of_b) / len(of_a | of_b), -len(of_a & of_b), b) for b, of_b in audience.items() if a != b and len(of_a & of_b) > 1]
+        want += [(a, i + 1, b, -n, pytest.approx(-s)) for i, (s, n, b) in enumerate(sorted(near)[:4])]
+    df = plays(spark, [*rows, *rows[:9], (None, "t1", 1), ("u1", None, 1)])
+    found = also_played.also_played(df, 4, long_lists=long_lists, chunk=chunk).collect()
+    assert sorted(map(tuple, found)) == sorted(want, key=lambda r: r[:2])

@@ -6,8 +6,13 @@ import tempfile
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from encore.sources.plays import read_split, valid_rows
-from encore.streaming import ingest, totals
+from encore.plans.stream_jobs import HOURLY_PLAYS_SQL
+from encore.sources.events import read_events
+from encore.streaming import hourly, ingest, totals
+from tests.conftest import duck_rows, same_rows
 
 
 def test_ingest_resumes_exactly_once(spark, sf001):
@@ -43,3 +48,20 @@ def test_track_totals_stream(spark, sf001):
     some = rows[0].track_id
     mine = [r for r in rows if r.track_id == some]
     assert got[some] == (len(mine), len({r.user_id for r in mine}), sum(r["count"] for r in mine))
+
+
+def test_hourly_chart_in_any_order_and_after_a_stop(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = read_events(spark, sf0001)
+    events.withColumn("_r", F.rand(7)).repartition(4, "_r").drop("_r").write.parquet(f"{root}/source")
+    first = hourly.start_hourly_chart(spark, f"{root}/source", f"{root}/out", available_now=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while not first.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    for _ in range(2):
+        hourly.start_hourly_chart(spark, f"{root}/source", f"{root}/out", max_files_per_trigger=1).awaitTermination()
+    ok, why = same_rows(hourly.hourly_chart(spark, f"{root}/out").collect(), duck_rows(sf0001, HOURLY_PLAYS_SQL))
+    assert ok, why
+    parts = [spark.read.parquet(f"{root}/out/{name}") for name in ("plays", "late", "rejected")]
+    assert all(p.count() for p in parts) and sum(p.count() for p in parts) == events.count()
