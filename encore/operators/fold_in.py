@@ -1,8 +1,8 @@
 """Vectors for users whom a fitted implicit-feedback model lacks, without a refit.
 
 With the track vectors fixed, each user's vector is the solution of a small non-negative least-squares
-problem. Its matrix is a sum over the user's tracks, built up by partial aggregation, so a user with very
-many tracks is combined where the rows are; only one matrix per user and task is shuffled.
+problem. Its matrix is a sum over the user's tracks. Tasks add up stretches of a user's rows, and those sums are
+added up again, so the rows of a user with very many tracks need not come together in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.vectors import is_finite_vector
@@ -52,10 +52,31 @@ def nnls_normal(a: np.ndarray, b: np.ndarray, tol: float = 1e-12) -> np.ndarray:
     return x
 
 
-def _outer(vector: Column, rank: int) -> Column:
-    """All products of two elements, row by row."""
-    cell = lambda i: F.element_at(vector, (i / rank).cast("int") + 1).cast("double") * F.element_at(vector, (i % rank).cast("int") + 1).cast("double")
-    return F.transform(F.sequence(F.lit(0), F.lit(rank * rank - 1)), cell)
+def _products(batches):
+    """The sum of yy' over the track vectors of each batch."""
+    for pdf in batches:
+        y = np.stack(pdf["features"]).astype(np.float64)
+        yield pd.DataFrame({"_a": [(y.T @ y).ravel()]})
+
+
+def _partial_sums(alpha: float):
+    """What each run of rows of one user adds to that user's equations."""
+
+    def run(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            y = np.stack(pdf["features"]).astype(np.float64)
+            extra = alpha * pdf["_r"].to_numpy(np.float64)
+            users = pdf["user_id"].to_numpy()
+            bounds = np.flatnonzero(np.append(np.append(True, users[1:] != users[:-1]), True))
+            out = []
+            for i, j in zip(bounds[:-1], bounds[1:]):
+                weighted = extra[i:j, None] * y[i:j]
+                out.append((users[i], (weighted.T @ y[i:j]).ravel(), (weighted + y[i:j]).sum(axis=0), (extra[i:j] + 1).sum(), j - i))
+            yield pd.DataFrame(out, columns=["user_id", "_a", "_b", "_w", "_n"])
+
+    return run
 
 
 def _solver(gram: np.ndarray, reg: float):
@@ -83,18 +104,15 @@ def fold_in(plays: DataFrame, track_factors: DataFrame, reg_param: float = 0.1,
     """
     schema = "user_id string, n_tracks bigint, features array<float>, loss double"
     vectors = track_factors.where(is_finite_vector("features")).select("track_id", "features")
-    first = vectors.first()
-    if first is None:
+    if vectors.isEmpty():
         return plays.sparkSession.createDataFrame([], schema)
-    rank = len(first.features)
-    gram = vectors.agg(Summarizer.sum(array_to_vector(_outer(F.col("features"), rank))).alias("_s")).first()["_s"]
+    add_up = lambda c: Summarizer.sum(array_to_vector(c))
+    gram = vectors.mapInPandas(_products, "_a array<double>").agg(add_up("_a").alias("_s")).first()["_s"].toArray()
+    rank = int(len(gram) ** 0.5)
     pairs = valid_rows(plays).groupBy("user_id", "track_id").agg(F.sum("count").alias("_r")).join(vectors, "track_id")
-    extra = F.lit(float(alpha)) * F.col("_r")
-    users = pairs.groupBy("user_id").agg(
-        Summarizer.sum(array_to_vector(F.transform(_outer(F.col("features"), rank), lambda v: extra * v))).alias("_a"),
-        Summarizer.sum(array_to_vector(F.transform("features", lambda v: (extra + 1) * v))).alias("_b"),
-        F.sum(extra + 1).alias("_w"),
-        F.count(F.lit(1)).alias("n_tracks"),
-    )
+    # rows of one user come together where that is even; a user with very many may be split, as sums add up again below
+    sums = pairs.select("user_id", "_r", "features").hint("rebalance", "user_id").sortWithinPartitions("user_id")
+    sums = sums.mapInPandas(_partial_sums(float(alpha)), "user_id string, _a array<double>, _b array<double>, _w double, _n bigint")
+    users = sums.groupBy("user_id").agg(add_up("_a").alias("_a"), add_up("_b").alias("_b"), F.sum("_w").alias("_w"), F.sum("_n").alias("n_tracks"))
     ready = users.select("user_id", vector_to_array("_a").alias("_a"), vector_to_array("_b").alias("_b"), "_w", "n_tracks")
-    return ready.mapInPandas(_solver(gram.toArray().reshape(rank, rank), float(reg_param)), schema)
+    return ready.mapInPandas(_solver(gram.reshape(rank, rank), float(reg_param)), schema)
