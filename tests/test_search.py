@@ -21,7 +21,7 @@ def test_forest_places_each_track_once_per_tree_and_meets_recall(spark, sf001):
     assert index.groupBy("tree").agg(F.count("*").alias("c")).agg(F.max("c")).first()[0] == n
     k = 500
     exact = top_k_inner_product(users, tracks, k)
-    result = fo.search(forest, users, k)
+    result = fo.search(forest, users, k, count_candidates=True)
     approx = fo.ranked(result, forest, "user_id", "track_id")
     common = approx.join(exact, ["user_id", "track_id"]).count()
     recall = common / (users.count() * min(k, n))
@@ -35,7 +35,7 @@ def test_forest_places_each_track_once_per_tree_and_meets_recall(spark, sf001):
 def test_single_leaf_forest_equals_exact_search(spark, sf0001):
     users, tracks = read_user_factors(spark, sf0001), read_track_factors(spark, sf0001)
     forest = fo.build_forest(tracks, "track_id", trees=2, leaf_size=10**6)
-    assert forest.depth == 0
+    assert forest.planes.depth == 0
     approx = fo.ranked(fo.search(forest, users, 50), forest, "user_id", "track_id").collect()
     exact = top_k_inner_product(users, tracks, 50).collect()
     assert sorted(map(tuple, approx)) == sorted(map(tuple, exact))
