@@ -64,13 +64,40 @@ def test_a_stored_index_answers_like_the_one_in_memory(spark, sf0001, tmp_path):
 def test_stored_index_job_covers_both_groups_of_users(spark, sf0001, tmp_path):
     path = str(tmp_path / "index")
     lists = search_jobs.search_stored_index(spark, sf0001, path)
-    users = read_user_factors(spark, sf0001)
-    for split, found in (("test", lists), ("validation", spark.read.parquet(f"{path}/validation-lists"))):
-        asked = users.join(read_split(spark, sf0001, split), "user_id", "left_semi").select("user_id")
+    users, test = read_user_factors(spark, sf0001), read_split(spark, sf0001, "test")
+    for how, found in (("left_semi", lists), ("left_anti", spark.read.parquet(f"{path}/other-lists"))):
+        asked = users.join(test, "user_id", how).select("user_id")
         got = found.select("user_id").distinct()
         assert got.count() == asked.count() > 0 and got.exceptAll(asked).isEmpty()
 
 
+def test_an_updated_index_finds_new_tracks_and_no_withdrawn_ones(spark, sf0001, tmp_path):
+    path = str(tmp_path / "index")
+    after = search_jobs.update_stored_index(spark, sf0001, path)
+    rows = sorted(map(tuple, after.collect()))
+    assert rows == sorted(map(tuple, spark.read.parquet(f"{path}/lists-before-merge").collect()))
+    tracks = read_track_factors(spark, sf0001).where(~F.right("track_id", F.lit(1)).isin("2", "3"))
+    asked = read_user_factors(spark, sf0001).join(read_split(spark, sf0001, "test"), "user_id", "left_semi")
+    exact = top_k_inner_product(asked, tracks, 500).collect()
+    new = {tuple(r) for r in exact if r.track_id[-1] in "01"}
+    assert all(r[2][-1] not in "23" for r in rows)
+    assert len({(r[0], r[2]) for r in rows} & {(r.user_id, r.track_id) for r in exact}) >= 0.5 * len(exact)
+    assert new and len({(r[0], r[2]) for r in rows} & {(r[0], r[2]) for r in new}) >= 0.5 * len(new)
+
+
+def test_changes_to_an_index_replace_each_other(spark, tmp_path):
+    path = str(tmp_path / "index")
+    table = lambda rows: spark.createDataFrame(rows, "track_id string, features array<float>")
+    fo.store_forest(fo.build_forest(table([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), (None, [1.0, 1.0])]), "track_id", trees=2), path)
+    keys = lambda: {r.track_id: r.score for r in search_jobs.search_index(spark, path, spark.createDataFrame([("u", [1.0, 0.5])], "user_id string, features array<float>")).collect()}
+    assert keys() == {"a": 1.0, "b": 0.5}
+    fo.change_index(spark, path, table([("c", [2.0, 2.0]), ("b", [0.0, 4.0])]), table([("a", None)]), "track_id")
+    assert keys() == {"c": 3.0, "b": 2.0}
+    fo.merge_changes(spark, path)
+    fo.change_index(spark, path, table([("a", [5.0, 0.0])]), table([("c", None), ("unknown", None)]), "track_id")
+    assert keys() == {"a": 5.0, "b": 2.0}
+
+
 def test_mean_recall_report(spark, sf0001):
     row = search_jobs.ann_mean_recall(spark, sf0001).first()
     assert row.n_queries == read_user_factors(spark, sf0001).count()
