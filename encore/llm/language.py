@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.storage import with_own_names
 from encore.llm.text import Texts, slices, worker_cache
 
 DIMENSIONS = 1024
@@ -91,6 +92,7 @@ def prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return [r.lang for r in rows], vectors
 
 
+@with_own_names("_language")
 def identify(docs: DataFrame, languages: list[str], vectors: np.ndarray, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``_language``: struct(lang string, score double).
 

@@ -7,8 +7,8 @@ word counts, which takes no part in the model's score.
 Word counts cover the whole corpus and are not broadcast. Documents are dealt into chunks of bounded size;
 each chunk asks for the counts of its distinct words, which one exchange by word answers, and the
 answers meet the chunk's texts again. The attention model is trained on the whole text of all training
-documents, cut into passages: trainers start from common parameters, work on their own passages, and the
-average of their results starts the next round.
+documents, cut into passages, in one pass: each round takes its share of the passages, its trainers start from common
+parameters and work on their own passages, and the average of their results starts the next round.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def _trainer(start: dict[str, np.ndarray], place: np.ndarray, turn: int):
         lists = table["ids"].combine_chunks()
         starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         ids, following, opening, used = _laid_out(lists.flatten().to_numpy(), starts)
-        done = attention.train(start, place[ids], place[following], opening, used, rate=0.01 / (1 + turn), epochs=2, seed=turn, batch=64)
+        done = attention.train(start, place[ids], place[following], opening, used, rate=0.01 / (1 + turn), epochs=1, seed=turn, batch=128)
         flat = np.concatenate([v.ravel() for v in done.values()]).astype(np.float64)
         return pa.table({"i": pa.array(np.arange(len(flat), dtype=np.int32)), "v": pa.array(flat)})
 
@@ -115,12 +115,13 @@ def fit_attention(sample: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray],
     seen = np.bincount(place, often, KNOWN_IDS + 2) + 1
     n = sample.count()
     parameters = attention.initial(len(seen), seen / seen.sum())
-    groups = max(1, math.ceil(n / TRAINER_PASSAGES))
-    dealt = sample.withColumn("_group", F.monotonically_increasing_id() % groups)
+    groups = max(1, math.ceil(n / TRAINER_PASSAGES / ROUNDS))
+    number = F.monotonically_increasing_id()
+    dealt = sample.withColumn("_turn", number % ROUNDS).withColumn("_group", F.floor(number / ROUNDS) % groups)
     shapes = {k: v.shape for k, v in parameters.items()}
 
     for turn in range(ROUNDS if n else 0):
-        trained = dealt.groupBy("_group").applyInArrow(_trainer(parameters, place, turn), "i int, v double")
+        trained = dealt.where(F.col("_turn") == turn).groupBy("_group").applyInArrow(_trainer(parameters, place, turn), "i int, v double")
         averaged = trained.groupBy("i").agg(F.avg("v").alias("v")).toPandas()
         flat = averaged.sort_values("i")["v"].to_numpy(np.float32)
         ends = np.cumsum([math.prod(s) for s in shapes.values()])

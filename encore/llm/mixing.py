@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_own_names
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_RANGES = 4096
@@ -128,17 +128,21 @@ def mix_sources(
     )
 
 
+@with_own_names()
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` as often as ``mix`` takes them: whole copies, and for a last partial pass the words it takes.
 
     ``mix`` is what :func:`mix_sources` returns for the same rows. Cut texts have their words joined by one
     space and their ``n_chars`` adapted, if there is such a column. Documents that the mix leaves out are gone.
     """
-    text = F.xxhash64("text")
-    plan = mix.where(F.col("taken") > 0).select(
-        F.col("doc_id").alias("_id"), "_order", F.struct("whole", "size", "skip", "part", "skip2", "part2").alias("_use")
-    ).dropDuplicates(["_id", "_order"])
-    joined = docs.withColumn("_key", F.xxhash64(F.lit(SEED), "doc_id", text)).join(plan, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("_order")))
+    key = F.xxhash64(F.lit(SEED), "doc_id", F.xxhash64("text"))
+    # rows with the same id and text are numbered on both sides, so that each finds its own part of the plan
+    copy = F.row_number().over(Window.partitionBy("_key", "_of").orderBy("_key"))
+    given = docs.withColumn("_key", key).withColumn("_of", F.xxhash64("doc_id")).withColumn("_copy", copy)
+    plan = mix.select(F.col("_order").alias("_key"), F.xxhash64("doc_id").alias("_of"), "taken", F.struct("whole", "size", "skip", "part", "skip2", "part2").alias("_use"))
+    plan = plan.withColumn("_number", copy).where(F.col("taken") > 0).drop("taken")
+    # not a join key, as the rows would then be dealt out a second time
+    joined = given.join(plan, ["_key", "_of"]).where(F.abs(F.col("_copy") - F.col("_number")) < 1)
     use = lambda skip, part: F.struct(F.col(f"_use.{skip}").alias("skip"), F.col(f"_use.{part}").alias("part"))
     everything = F.struct(F.lit(0).cast("long").alias("skip"), F.col("_use.size").alias("part"))
     pieces = F.filter(F.array(use("skip", "part"), use("skip2", "part2")), lambda p: p["part"] > 0)

@@ -10,20 +10,31 @@ from __future__ import annotations
 
 import numpy as np
 
-from encore.llm.text import Texts, mix
+from encore.llm.text import SLICE_CHARS, Texts, mix, slices
 
 ENTRIES = 64
 SELECTED = 2
 KMER = 8
-MAX_TEXTS = 2048  # texts in one call, so that text, hash and position fit one sorting key
+MAX_TEXTS = 2048  # texts handled at once, so that text, hash and position fit one sorting key
 
 
 def signatures(texts: list[str]) -> np.ndarray:
     """One row of 32-bit entries for each text; 0 marks a bucket without k-mers.
 
     K-mers at the end of a text are shorter, so that every character begins one and short texts have
-    signatures too. An empty text has zeros only.
+    signatures too. An empty text has zeros only. A text's signature does not depend on the others.
     """
+    parts = [_signatures(texts[a:b]) for i in range(0, len(texts), MAX_TEXTS) for a, b in _shifted(texts, i)]
+    return np.concatenate(parts) if parts else np.zeros((0, ENTRIES), np.uint32)
+
+
+def _shifted(texts: list[str], start: int):
+    for a, b in slices(texts[start : start + MAX_TEXTS]):
+        yield start + a, start + b
+
+
+def _signatures(texts: list[str]) -> np.ndarray:
+    """Signatures of at most MAX_TEXTS texts with SLICE_CHARS characters in all, or of one longer text."""
     joined = Texts(texts)
     n = len(joined.points)
     out = np.zeros((len(texts), ENTRIES), np.uint32)
@@ -33,15 +44,16 @@ def signatures(texts: list[str]) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), sizes)
     at = np.arange(n)
     kmer = joined.hashes(at, np.minimum(at + KMER, np.repeat(joined.starts[1:], sizes)))
-    # sorting keys: text, then hash, then position
-    text_bits, place_bits = max(1, len(texts) - 1).bit_length(), max(1, n - 1).bit_length()
-    hash_bits = 64 - text_bits - place_bits
-    high, low = np.uint64(64 - text_bits), np.uint64(place_bits)
+    # sorting keys: text, then hash, then position. A longer text needs no number, and its own length decides on the rest
+    alone = n > SLICE_CHARS
+    text_bits = 0 if alone else (MAX_TEXTS - 1).bit_length()
+    place_bits = (n - 1).bit_length() if alone else (SLICE_CHARS - 1).bit_length()
+    low, cut = np.uint64(place_bits), np.uint64(text_bits + place_bits)
     place = np.uint64((1 << place_bits) - 1)
-    cut = np.uint64(64 - hash_bits)
+    number = np.zeros(n, np.uint64) if alone else owner << np.uint64(64 - text_bits)
 
     def ordered(h: np.ndarray) -> np.ndarray:
-        return np.sort(owner << high | (h >> cut) << low | at.astype(np.uint64))
+        return np.sort(number | (h >> cut) << low | at.astype(np.uint64))
 
     by_kmer = ordered(kmer)
     same = np.zeros(n, bool)
@@ -54,6 +66,8 @@ def signatures(texts: list[str]) -> np.ndarray:
     by_hash = ordered(mix(kmer))
     where = (by_hash & place).astype(np.int64)
     bucket = (by_hash >> np.uint64(64 - text_bits - ENTRIES.bit_length() + 1)).astype(np.int64)
+    if alone:
+        bucket += int(owner[0]) * ENTRIES  # empty texts may stand before it
     new = np.ones(n, bool)
     new[1:] = bucket[1:] != bucket[:-1]
     first = np.flatnonzero(new)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.recompression import anchors
+from encore.llm.storage import with_own_names
 from encore.llm.text import Texts, group_equal, mix, ragged, slices, window_hashes
 
 FOUND = "_hash long, _n int, _row long, _span long, _sure binary"
@@ -144,6 +145,7 @@ def _repeated(found: DataFrame) -> DataFrame:
     )
 
 
+@with_own_names("_repeats")
 def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``_repeats``: struct(n_words, n_removed, kept).
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
-from encore.llm.storage import stored
+from encore.llm.storage import stored, with_own_names
 from encore.llm.text import Texts, slices, span_hashes
 
 COORDINATES = 64
@@ -255,6 +255,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_co
     )
 
 
+@with_own_names()
 def one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each class of :func:`similar_documents`: the one with the smallest id.
 

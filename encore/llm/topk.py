@@ -30,12 +30,12 @@ TILE = 1 << 22  # scores held at once by a task
 def quantized(vectors: DataFrame, scale: float, id_col: str, vector_col: str) -> DataFrame:
     """(id, v): floor(scale * x) of every component; rows with a NULL or non-finite part are left out.
 
-    Components are held within +-2**21, which keeps inner products of up to 2,048 dimensions exact.
+    Components are held within the range whose inner products surely fit 64 bits: for 64 dimensions, +-2**27.
     """
     x = F.col(vector_col)
     sound = F.col(id_col).isNotNull() & x.isNotNull() & ~F.exists(x, lambda e: e.isNull() | F.isnan(e) | (F.abs(e) == float("inf")))
-    bound = float(1 << 21)
-    whole = F.transform(x, lambda e: F.greatest(F.least(F.floor(e.cast("double") * scale).cast("double"), F.lit(bound)), F.lit(-bound)).cast("int"))
+    most = F.floor(F.sqrt(F.lit(float(1 << 60)) / F.greatest(F.size(x), F.lit(1)))).cast("double")
+    whole = F.transform(x, lambda e: F.greatest(F.least(F.floor(e.cast("double") * scale).cast("double"), most), -most).cast("int"))
     return vectors.where(sound).select(F.col(id_col).alias("id"), whole.alias("v"))
 
 
@@ -52,15 +52,26 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _tiles(queries: pa.Table, items: pa.Table, width: int):
-    """(range of queries, ids of candidates, scores), with the query's own id marked by -inf."""
+    """(range of queries, ids of candidates, scores), with the query's own id marked by the lowest score.
+
+    Doubles hold the products of all but very large components exactly; those few rows are multiplied as integers.
+    """
     if not len(queries) or not len(items):
         return
     q, x = _matrix(queries["v"], width), _matrix(items["v"], width).T
     query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
     step = max(1, TILE // len(item_ids))
+    large = math.sqrt(2**53 / width)
+    big_q, big_x = np.flatnonzero(np.abs(q).max(axis=1) > large), np.flatnonzero(np.abs(x).max(axis=0) > large)
     for a in range(0, len(q), step):
         scores = q[a : a + step] @ x
-        scores[query_ids[a : a + step, None] == item_ids] = -np.inf
+        lowest = -np.inf
+        if len(big_q) or len(big_x):
+            scores, lowest = scores.astype(np.int64), np.iinfo(np.int64).min
+            mine = big_q[(big_q >= a) & (big_q < a + step)]
+            scores[mine - a] = q[mine].astype(np.int64) @ x.astype(np.int64)
+            scores[:, big_x] = q[a : a + step].astype(np.int64) @ x[:, big_x].astype(np.int64)
+        scores[query_ids[a : a + step, None] == item_ids] = lowest
         yield slice(a, a + step), item_ids, scores
 
 
@@ -121,7 +132,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     size = lambda df: df.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, e: s + e.cast("double") * e))).first()
     (n_queries, wide, long_), (n, wider, longer) = size(queries), size(candidates)
     width = max(wide or 1, wider or 1, 1)
-    bound = math.isqrt(int((long_ or 0) * (longer or 0))) + 2  # no inner product is larger
+    bound = math.isqrt(int((long_ or 0) * (longer or 0) * (1 + 1e-9))) + 2  # no inner product is larger
     # blocks of candidates: enough for the tasks that the session asks for, each of bounded size
     wanted = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(1, math.ceil(n / CANDIDATES_PER_BLOCK), min(wanted, math.ceil(n / 1024)))
@@ -146,8 +157,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         low = F.col("low") + F.shiftleft(F.col("at.part"), shift)
         state = state.join(found, F.col("id") == F.col("_found"), "left").select(
             "id", "v",
-            F.coalesce(low, "low").alias("low"),  # fewer than k candidates: everything from the lowest score on
-            F.when(low.isNotNull(), low + ((1 << shift) - 1)).otherwise(F.col("high")).alias("high"),
+            F.coalesce(low, "low").alias("low"),  # fewer than k candidates: everything from the lowest score on, and no more counting
+            F.when(low.isNotNull(), low + ((1 << shift) - 1)).otherwise(F.col("low") - 1).alias("high"),
             (F.col("above") + F.coalesce("at.over", F.lit(0))).alias("above"),
         )
         state = checkpoint(state)

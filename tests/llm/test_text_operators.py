@@ -27,6 +27,7 @@ from encore.llm.fingerprints import edited, fingerprint_documents
 from encore.llm.language import held_out, identify, prototypes
 from encore.llm.language_model import passages, score_texts
 from encore.llm.mixing import apply_mix, mix_sources
+from encore.llm.order_minhash import signatures
 from encore.llm.packing import pack_documents, place
 from encore.llm.repeats import remove_repeats
 from encore.llm.similar import _verify, one_of_each, similar_documents
@@ -287,3 +288,45 @@ def test_empty_tables(docs, vocabulary):
         fingerprint_documents(none), mix_sources(none), score_texts(none, held_out("doc_id", 7, 2), vocabulary),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("size", [3000.0, 100_000.0])
+def test_top_k_of_few_and_large_vectors(spark, size):
+    rng = np.random.default_rng(8)
+    for n in (3, 400):
+        vectors = rng.normal(size=(n, 5)) * np.where(rng.random((n, 1)) < 0.5, size, 1)
+        table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+        whole = [[math.floor(1024 * x) for x in v] for v in vectors.tolist()]
+        scores = [[(-sum(a * b for a, b in zip(v, w)), j) for j, w in enumerate(whole) if i != j] for i, v in enumerate(whole)]
+        want = {(i, r + 1, j, -s) for i in range(0, n, 2) for r, (s, j) in enumerate(sorted(scores[i])[:10])}
+        found = quantized(table, 1024.0, "vec_id", "embedding")
+        assert {tuple(r) for r in exact_top_k(found.where("id % 2 = 0"), found, 10).collect()} == want
+
+
+def test_a_fingerprint_does_not_depend_on_other_texts():
+    rng = np.random.default_rng(1)
+    given = ["", "a" * 3000, " ".join(words(3, 5000)), " ".join(words(4, 250_000)), *("".join(rng.choice(list("ab "), 400)) for _ in range(3000))]
+    together = signatures(given)
+    assert (together == np.concatenate([signatures([t]) for t in given])).all()
+    assert len(given[3]) > 1 << 20 and (signatures(["", "", given[3]])[2] == together[3]).all()
+
+
+def test_repeated_rows_are_mixed_like_other_documents(spark):
+    rows = [(1, " ".join(words(5, 785)), "a", 1)] * 3 + [(2, " ".join(words(6, 1000)), "b", 2), (2, "few words", "b", 3)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _key int")
+    plan = mix_sources(docs)
+    written = apply_mix(docs, plan)
+    assert written.columns == docs.columns
+    count = Counter()
+    for r in written.collect():
+        count[r.source] += len(r.text.split())
+    assert count == {r.source: r.n for r in plan.groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+
+
+def test_clashing_column_names(docs):
+    odd = docs.withColumns({c: F.lit(c) for c in ("_row", "_language", "_repeats", "_kept", "_links", "_id", "_use", "own_row")})
+    n = docs.count()
+    for found in (identify(odd, *prototypes(odd)), remove_repeats(odd), one_of_each(odd), apply_mix(odd, mix_sources(odd))):
+        rows = found.select("_row", "_id", "own_row").distinct().collect()
+        assert [tuple(r) for r in rows] == [("_row", "_id", "own_row")]
+    assert identify(odd, *prototypes(odd)).select("_language.lang").count() == remove_repeats(odd).select("_repeats.n_words").count() == n
