@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import metrics, profiling, scoring, validation
+from encore.operators.bootstrap import resampled_means
 from encore.operators.fold_in import fold_in
 from encore.operators.topk import top_k_inner_product
 from encore.session import checkpoint, scratch_path
@@ -152,6 +153,24 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.mean_ranking_metrics(per_user).select("n_users", "precision_at_k", "map")
 
 
+def compare_model_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ranking metrics of the model's lists and of the popular list, on the same users, with a 95% interval for the mean difference."""
+    truth = metrics.truth_pairs(read_split(spark, data_dir, "test"))
+    known = read_user_factors(spark, data_dir).where(F.col("features").isNotNull())
+    names = {"precision_at_k": "precision_at_k", "map": "average_precision"}
+    popular = metrics.shared_list_metrics(profiling.most_popular(read_split(spark, data_dir, "train"), K), truth, K)
+    side = lambda df, name: df.select("user_id", *[F.col(c).alias(f"{name}_{m}") for m, c in names.items()])
+    both = side(popular, "baseline").join(known, "user_id", "left_semi").join(side(per_user_ranking_metrics(spark, data_dir), "model"), "user_id", "left")
+    both = checkpoint(both.fillna(0.0).withColumns({m: F.col(f"model_{m}") - F.col(f"baseline_{m}") for m in names}))
+    means = both.agg(F.count(F.lit(1)).alias("n_users"), *[F.avg(f"{s}_{m}").alias(f"{s}_{m}") for s in ("model", "baseline") for m in names])
+    drawn = resampled_means(both, "user_id", list(names)).agg(*[F.percentile(m, F.array(F.lit(0.025), F.lit(0.975))).alias(m) for m in names])
+    rows = [
+        F.struct(F.lit(m).alias("metric"), "n_users", F.col(f"model_{m}").alias("model"), F.col(f"baseline_{m}").alias("baseline"), F.get(m, F.lit(0)).alias("low"), F.get(m, F.lit(1)).alias("high"))
+        for m in names
+    ]
+    return means.crossJoin(drawn).select(F.inline(F.array(*rows)))
+
+
 def fold_in_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Vectors for train users without one, from the stored track vectors; written to ``path`` like user_factors.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning, lookup, metrics, profiling, validation
+from encore.operators.id_repair import repair_ids
 from encore.session import scratch_path
 from encore.sources.plays import PLAY_COLUMNS, SPLITS, label_splits, read_split, read_splits
 
@@ -21,6 +22,16 @@ def ingest_validate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(routed.schema).parquet(root).select("split", *PLAY_COLUMNS, "reason")
 
 
+def repair_play_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend damaged ids in all splits together; rows that stay damaged go to a quarantine table. Returns the mended rows."""
+    out = out_dir or scratch_path(spark, "repaired-plays")
+    # 'table' and 'split' become folders, so each split is a play table of its own
+    mended = repair_ids(label_splits(read_splits(spark, data_dir))).withColumn("table", F.when(F.col("sound"), "plays").otherwise("quarantine"))
+    mended.drop("sound").write.partitionBy("table", "split").parquet(out)
+    found = spark.read.schema(mended.drop("sound").schema).parquet(out).where(F.col("table") == "plays")
+    return found.select("split", *PLAY_COLUMNS, "repaired")
+
+
 def label_plays_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three splits stacked with a split column, without the index column."""
     return label_splits(read_splits(spark, data_dir), keep_index=False)
@@ -219,3 +230,17 @@ TEST_TRUTH_LISTS_SQL = """
 select user_id, coalesce(list_sort(list_distinct(list(track_id))), []::varchar[]) as true_tracks
 from plays_test where user_id is not null group by user_id
 """
+
+REPAIRED_IDS_SQL = """
+with p as (
+    select 'train' as split, * from plays_train union all select 'validation', * from plays_validation union all select 'test', * from plays_test
+), clean as (
+    select *, translate(trim(user_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as u,
+        translate(trim(track_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') as t
+    from p
+), whole as (
+    select left(t, 17) as cut, min(t) as w from clean where regexp_full_match(t, 'TR[A-Z]{5}[0-9A-F]{11}') group by 1 having count(distinct t) = 1
+), mended as (select c.*, coalesce(w, t) as m from clean c left join whole on c.t = whole.cut)
+select split, u as user_id, count, m as track_id, __index_level_0__, u <> user_id or m <> track_id as repaired
+from mended where regexp_full_match(u, '[0-9a-f]{40}') and regexp_full_match(m, 'TR[A-Z]{5}[0-9A-F]{11}')
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_path
 from encore.sources.plays import table_path
-from encore.streaming import hourly, ingest, totals
+from encore.streaming import current, hourly, ingest, totals
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -50,6 +50,14 @@ def stream_hourly_track_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.hourly_chart(spark, root)
 
 
+def stream_current_play_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play counts of every (user, track) pair, from play_events read as a stream."""
+    root = scratch_path(spark, "stream-current")
+    source, pattern = stream_source(spark, data_dir, "play_events")
+    current.start_current_plays(spark, source, root, file_glob=pattern).awaitTermination()
+    return current.current_plays(spark, root)
+
+
 # Reference SQL (DuckDB): what the streams hold once every file has been consumed.
 
 VALID_TRAIN_ROWS_SQL = """
@@ -71,3 +79,8 @@ from play_events
 where user_id is not null and track_id is not null and played_at <= received_at and received_at <= played_at + interval 2 hours
 group by 1, 2
 """
+
+CURRENT_PLAYS_SQL = """
+select user_id, track_id, count(distinct event_id) as count, max(played_at) at time zone 'UTC' as last_played_at
+from play_events where user_id is not null and track_id is not null and played_at <= received_at group by user_id, track_id
+"""

@@ -135,3 +135,13 @@ def test_holdout_by_time(spark, sf001):
     rows = {r.split: r for r in model_jobs.time_holdout_evaluate(spark, sf001).collect()}
     assert rows.keys() == {"validation", "test"}
     assert all(r.n_users > 0 and r.n_left_out > 0 and 0 < r.precision_at_k <= 1 and 0 < r.map <= 1 for r in rows.values())
+
+
+def test_halving_finds_a_good_configuration(spark, sf0001, tmp_path):
+    grid = dict(ranks=(4,), regs=(0.1, 1.0), alphas=(1.0, 10.0))
+    best = model_jobs.implicit_tune_best(spark, sf0001, **grid, rounds=((1.0, 2), (0.5, 10)), log_path=str(tmp_path / "log")).first()
+    full = sorted((-r.map, r["rank"], r.reg_param, r.alpha) for r in model_jobs.implicit_tune_grid(spark, sf0001, **grid).collect())
+    assert -best.validation_map in [f[0] for f in full[:2]] and best.iterations == 4 * 2 + 2 * 10
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert log.count() == 6 and log.where("iterations = 10").agg({"map": "max"}).first()[0] == best.validation_map
+    assert best.n_test_users > 0 and 0 <= best.test_map <= 1

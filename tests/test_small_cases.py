@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import also_played, cleaning, encoding, lookup, metrics, profiling, scoring
+from encore.operators.bootstrap import resampled_means
 from encore.operators.topk import top_k_inner_product
+from encore.plans import factor_jobs
 from encore.session import scratch_path
 from encore.sources.factors import classify_vector_lines, factors_as_text, read_vector_csv, write_csv
 from encore.sources.plays import PLAY_SCHEMA, label_splits
@@ -184,3 +187,24 @@ def test_also_played_equals_comparing_all_audiences(spark, long_lists, chunk):
     df = plays(spark, [*rows, *rows[:9], (None, "t1", 1), ("u1", None, 1)])
     found = also_played.also_played(df, 4, long_lists=long_lists, chunk=chunk).collect()
     assert sorted(map(tuple, found)) == sorted(want, key=lambda r: r[:2])
+
+
+def test_resampled_means_spread_like_samples_with_replacement(spark):
+    rng = np.random.default_rng(4)
+    values = rng.exponential(size=400)
+    rows = spark.createDataFrame([(f"u{i}", float(v), float(-v)) for i, v in enumerate(values)], "user_id string, a double, b double")
+    found = resampled_means(rows, "user_id", ["a", "b"]).toPandas()
+    plain = rng.choice(values, (20_000, 400)).mean(axis=1)
+    for q in (0.025, 0.975):
+        limit = found["a"].quantile(q)
+        assert abs((plain <= limit).mean() - q) < 0.02
+    assert np.allclose(found["a"], -found["b"]) and len(found) == 2000
+    assert resampled_means(rows.limit(0), "user_id", ["a"]).count() == 0
+
+
+def test_model_and_popular_list_are_compared_on_the_same_users(spark, sf0001):
+    rows = {r.metric: r for r in factor_jobs.compare_model_to_popularity(spark, sf0001).collect()}
+    model = factor_jobs.ranking_metrics_factor_recs(spark, sf0001).first()
+    assert rows["map"].model == pytest.approx(model.map) and rows["precision_at_k"].model == pytest.approx(model.precision_at_k)
+    for r in rows.values():
+        assert r.n_users == model.n_users and r.low <= r.model - r.baseline <= r.high

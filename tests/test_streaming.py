@@ -9,9 +9,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from encore.sources.plays import read_split, valid_rows
-from encore.plans.stream_jobs import HOURLY_PLAYS_SQL
+from encore.plans.stream_jobs import CURRENT_PLAYS_SQL, HOURLY_PLAYS_SQL
 from encore.sources.events import read_events
-from encore.streaming import hourly, ingest, totals
+from encore.streaming import current, hourly, ingest, totals
 from tests.conftest import duck_rows, same_rows
 
 
@@ -65,3 +65,26 @@ def test_hourly_chart_in_any_order_and_after_a_stop(spark, sf0001):
     assert ok, why
     parts = [spark.read.parquet(f"{root}/out/{name}") for name in ("plays", "late", "rejected")]
     assert all(p.count() for p in parts) and sum(p.count() for p in parts) == events.count()
+
+
+def test_current_plays_in_any_order_after_stops_and_compaction(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = read_events(spark, sf0001)
+    events.withColumn("_r", F.rand(9)).repartition(7, "_r").drop("_r").write.parquet(f"{root}/source")
+    start = lambda **how: current.start_current_plays(spark, f"{root}/source", f"{root}/out", max_files_per_trigger=1, compact_every=3, **how)
+    first = start(available_now=False)
+    deadline = time.time() + 120
+    while not first.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    assert 0 < current.current_plays(spark, f"{root}/out").count()
+    start().awaitTermination()
+    want = duck_rows(sf0001, CURRENT_PLAYS_SQL)
+    ok, why = same_rows(current.current_plays(spark, f"{root}/out").collect(), want)
+    assert ok, why
+    # the last batch again, as after a stop between its end and the stream's own record of it
+    batch = current._state(spark, f"{root}/out")[0]
+    current._batch_writer(f"{root}/out", 3)(events, batch)
+    current._batch_writer(f"{root}/out", 3)(events, batch + 1)
+    ok, why = same_rows(current.current_plays(spark, f"{root}/out").collect(), want)
+    assert ok, why
