@@ -4,36 +4,39 @@ The model is a causal self-attention model over subword ids (see ``attention``):
 product of what it gives each subword, and the end, after those before. Next to it stands a baseline from
 word counts, which takes no part in the model's score.
 
-Word counts cover the whole corpus and are not broadcast. Documents are dealt into chunks of bounded size;
-each chunk asks for the counts of its distinct words, which one exchange by word answers, and the
-answers meet the chunk's texts again. The attention model is trained on the whole text of all training
-documents, cut into passages, in one pass: each round takes its share of the passages, its trainers start from common
-parameters and work on their own passages, and the average of their results starts the next round.
+Every text is split and encoded once, in chunks of bounded size. A stored table keeps the subword ids of each
+text, its words as numbers within the chunk, and each chunk's distinct words with their counts. Word counts cover the whole
+corpus and are not broadcast: a join by word adds them up and returns them to the chunks that hold the word.
+The attention model is trained on the whole text of all training documents, cut into passages, in one pass: each round takes
+its share of the passages, its trainers start from common parameters and work on their own passages, and the average of
+their results starts the next round.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm import attention
 from encore.llm.bpe import Encoder, Vocabulary
-from encore.llm.mixing import WORD
 from encore.llm.storage import stored
 from encore.llm.text import Texts, group_equal, lowered, ragged, slices, worker_cache
 
 CHUNK_CHARS = 8_000_000
-KNOWN_IDS = 2046  # subword ids with a place of their own in the attention model
-END, REST = 0, 1  # the end of a text, and all other ids together
+SLICE_IDS = 500_000  # subwords that are scored together, but for longer texts
+END, REST = 0, 1  # the end of a text, and all ids that training texts lack
 EDGE = -1  # stands for the end of a text among subword ids
 END_KEY = 1  # stands for the end among the word hashes
 PASSAGE_TOKENS = 256
-TRAINER_PASSAGES = 2048
+TRAINER_PASSAGES = 4096
 ROUNDS = 2
+PARAMETERS_IN_ROW = 4096
 
 
 def _encoder(shared, key: str) -> Encoder:
@@ -51,26 +54,78 @@ def _streams(encoder: Encoder, joined: Texts, begins: np.ndarray, ends: np.ndarr
     return flat, upto + 2 * np.arange(len(starts))
 
 
-def passages(docs: DataFrame, shared, key: str) -> DataFrame:
-    """(ids): the subword ids of every text between two ends, in consecutive passages.
+def _words(texts: list[str]) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    joined = Texts([lowered(t) for t in texts])
+    begins, ends, starts = joined.words()
+    return joined, begins, ends, starts, joined.hashes(begins, ends)
 
-    A passage starts with the last id of the one before, so each id but the first end follows another exactly once.
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole rows with about CHUNK_CHARS characters of text each."""
+    held, total = [], 0
+    for batch in batches:
+        for a, b in slices([t or "" for t in batch["text"].to_pylist()], CHUNK_CHARS):
+            part = batch[a:b]
+            if held and total + part.nbytes > CHUNK_CHARS:
+                yield pa.Table.from_batches(held)
+                held, total = [], 0
+            held.append(part)
+            total += part.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat.astype(np.int32)))
+
+
+def read_texts(rows: DataFrame, shared, key: str) -> DataFrame:
+    """From (_id, _held, text) three kinds of rows, each with its ``_chunk``.
+
+    Texts: ``words``, numbers of the words and the end, and ``ids``, the subword ids between two ends. Distinct words: ``code``,
+    the number, ``key``, a hash, and ``n``, how often training texts have it. Subwords of training texts: ``key`` and ``n`` alone.
     """
+    id_type = rows.schema["_id"].dataType.simpleString()
+    schema = f"_chunk long, _id {id_type}, _held boolean, words array<int>, ids array<int>, code int, key long, n long"
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches):
         encoder = _encoder(shared, key)
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
+        for number, table in enumerate(_chunks(batches)):
+            chunk = (TaskContext.get().partitionId() << 32) + number
+            texts, held = [t or "" for t in table["text"].to_pylist()], table["_held"].to_numpy()
+            tokens, sizes, ids, pieces = [], [], [], []
             for a, b in slices(texts):
                 joined, begins, ends, starts, words = _words(texts[a:b])
                 flat, first = _streams(encoder, joined, begins, ends, starts, *group_equal(words))
-                count = -(-(np.diff(first) - 1) // PASSAGE_TOKENS)
-                begin = ragged(np.zeros(len(count), np.int64), count) * PASSAGE_TOKENS + np.repeat(first[:-1], count)
-                length = np.minimum(begin + PASSAGE_TOKENS + 1, np.repeat(first[1:], count)) - begin
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(flat[ragged(begin, length)].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([lists], names=["ids"])
+                tokens.append(np.insert(words, starts[1:], END_KEY))
+                sizes.append(np.diff(starts) + 1), ids.append(flat), pieces.append(np.diff(first))
+            tokens, sizes, ids, pieces = (np.concatenate(x) for x in (tokens, sizes, ids, pieces))
+            keys, code = np.unique(tokens, return_inverse=True)
+            times = np.bincount(code, np.repeat(~held, sizes), len(keys)).astype(np.int64)
+            learned = np.bincount(ids[np.repeat(~held, pieces) & (ids != EDGE)])
+            met = np.flatnonzero(learned)
+            for columns in (
+                {"_id": table["_id"].combine_chunks(), "_held": table["_held"].combine_chunks(), "words": _lists(code, sizes), "ids": _lists(ids, pieces)},
+                {"code": np.arange(len(keys), dtype=np.int32), "key": keys.view(np.int64), "n": times},
+                {"key": met, "n": learned[met]},
+            ):
+                size = len(next(iter(columns.values())))
+                columns["_chunk"] = np.full(size, chunk)
+                types = {"_id": table["_id"].type, "_held": pa.bool_(), "words": pa.list_(pa.int32()), "ids": pa.list_(pa.int32()), "code": pa.int32()}
+                arrays = [pa.array(columns[n]) if n in columns else pa.nulls(size, types.get(n, pa.int64())) for n in names]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def passages(texts: DataFrame) -> DataFrame:
+    """(ids): the subword ids of every text in consecutive passages.
 
-    return docs.where(F.col("text").isNotNull()).select("text").mapInArrow(run, "ids array<int>")
+    A passage starts with the last id of the one before, so each id but the first end follows another exactly once.
+    """
+    number = F.explode(F.sequence(F.lit(0), F.floor((F.size("ids") - 2) / PASSAGE_TOKENS).cast("int"))).alias("_number")
+    return texts.select("ids", number).select(F.slice("ids", F.col("_number") * PASSAGE_TOKENS + 1, PASSAGE_TOKENS + 1).alias("ids"))
 
 
 def _laid_out(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -85,104 +140,68 @@ def _laid_out(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _trainer(start: dict[str, np.ndarray], place: np.ndarray, turn: int):
-    """Parameters trained on one group of passages, as (position, value)."""
+    """Parameters trained on one group of passages, in rows of many."""
 
     def run(table: pa.Table) -> pa.Table:
         lists = table["ids"].combine_chunks()
         starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         ids, following, opening, used = _laid_out(lists.flatten().to_numpy(), starts)
-        done = attention.train(start, place[ids], place[following], opening, used, rate=0.01 / (1 + turn), epochs=1, seed=turn, batch=128)
-        flat = np.concatenate([v.ravel() for v in done.values()]).astype(np.float64)
-        return pa.table({"i": pa.array(np.arange(len(flat), dtype=np.int32)), "v": pa.array(flat)})
+        done = attention.train(start, place[ids], place[following], opening, used, rate=0.04 / (1 + turn), seed=turn)
+        flat = np.concatenate([v.ravel() for v in done.values()])
+        rows = [flat[a : a + PARAMETERS_IN_ROW] for a in range(0, len(flat), PARAMETERS_IN_ROW)]
+        return pa.table({"i": pa.array(np.arange(len(rows), dtype=np.int32)), "v": pa.array(rows, pa.list_(pa.float32()))})
 
     return run
 
 
-def fit_attention(sample: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Parameters from a stored table of passages, and for every subword id its place in the model and its log10 share of that place.
+def fit_attention(texts: DataFrame, often: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Parameters from the subword ids of stored training texts, and for every id its place in the model and its log10 share of that place.
 
-    Ids that share a place do so by how often they occur. The last entry of both arrays is that of the end.
+    ``often`` counts each id in those texts. Every id that occurs has a place of its own; all others share one evenly.
+    The last entry of both arrays is that of the end.
     """
-    counts = sample.select(F.explode(F.slice("ids", 2, PASSAGE_TOKENS)).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    often = np.zeros(n_ids + 1, np.int64)
-    for row in counts.collect():  # at most one row for each entry of the vocabulary
-        often[row.id] = row.n
-    top = np.argsort(-often[:-1], kind="stable")[:KNOWN_IDS]
-    place = np.full(n_ids + 1, REST)
-    place[top], place[EDGE] = np.arange(2, 2 + len(top)), END
-    together = np.where(place == REST, often + 1.0, 0)
-    share = np.where(place == REST, np.log10(np.maximum(together, 1) / max(1.0, together.sum())), 0)
-    seen = np.bincount(place, often, KNOWN_IDS + 2) + 1
-    n = sample.count()
+    met = np.flatnonzero(often)
+    place = np.full(len(often) + 1, REST)
+    place[met], place[EDGE] = np.arange(2, 2 + len(met)), END
+    share = np.where(place == REST, -math.log10(max(1, len(often) - len(met))), 0)
+    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.floor((F.size("ids") - 2) / PASSAGE_TOKENS) + 1).alias("n")).first()
+    seen = np.concatenate([[size.texts, 0], often[met]]) + 1
     parameters = attention.initial(len(seen), seen / seen.sum())
-    groups = max(1, math.ceil(n / TRAINER_PASSAGES / ROUNDS))
+    groups = max(1, math.ceil((size.n or 0) / TRAINER_PASSAGES / ROUNDS))
     number = F.monotonically_increasing_id()
-    dealt = sample.withColumn("_turn", number % ROUNDS).withColumn("_group", F.floor(number / ROUNDS) % groups)
+    dealt = passages(texts).withColumn("_number", number).select("ids", (F.col("_number") % ROUNDS).alias("_turn"), (F.floor(F.col("_number") / ROUNDS) % groups).alias("_group"))
     shapes = {k: v.shape for k, v in parameters.items()}
 
-    for turn in range(ROUNDS if n else 0):
-        trained = dealt.where(F.col("_turn") == turn).groupBy("_group").applyInArrow(_trainer(parameters, place, turn), "i int, v double")
-        averaged = trained.groupBy("i").agg(F.avg("v").alias("v")).toPandas()
-        flat = averaged.sort_values("i")["v"].to_numpy(np.float32)
-        ends = np.cumsum([math.prod(s) for s in shapes.values()])
-        parameters = {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, ends[:-1]))}
+    for turn in range(ROUNDS if size.n else 0):
+        trained = dealt.where(F.col("_turn") == turn).groupBy("_group").applyInArrow(_trainer(parameters, place, turn), "i int, v array<float>")
+        averaged = trained.select("i", F.posexplode("v").alias("at", "v")).groupBy("i", "at").agg(F.avg("v").alias("v")).toPandas()
+        if len(averaged):
+            flat = averaged.sort_values(["i", "at"])["v"].to_numpy(np.float32)
+            ends = np.cumsum([math.prod(s) for s in shapes.values()])
+            parameters = {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, ends[:-1]))}
     return parameters, place, share
 
 
-def _words(texts: list[str]) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    joined = Texts([lowered(t) for t in texts])
-    begins, ends, starts = joined.words()
-    return joined, begins, ends, starts, joined.hashes(begins, ends)
-
+def _scorer(parameters: dict, place: np.ndarray, share: np.ndarray):
+    """For each text of a chunk: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
 
-def _distinct_words(table: pa.Table) -> pa.Table:
-    """A chunk's distinct words with their counts in its training documents."""
-    texts, held = [t or "" for t in table["text"].to_pylist()], table["_held"].to_numpy()
-    keys, counts = [np.array([END_KEY], np.uint64)], [np.array([(~held).sum()])]
-    for a, b in slices(texts):
-        *_, starts, words = _words(texts[a:b])
-        sample, group = group_equal(words)
-        keys.append(words[sample])
-        counts.append(np.bincount(group, np.repeat(~held[a:b], np.diff(starts)), len(sample)))
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    keys, group = np.unique(keys, return_inverse=True)
-    total = np.bincount(group, counts, len(keys)).astype(np.int64)
-    chunk = np.full(len(keys), table["_chunk"][0].as_py())
-    return pa.table({"_chunk": pa.array(chunk), "key": pa.array(keys.view(np.int64)), "n": pa.array(total)})
-
-
-def _scorer(shared, key: str, parameters: dict, place: np.ndarray, share: np.ndarray):
-    def slice_scores(texts: list[str], known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each text: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
-        joined, begins, ends, starts, words = _words(texts)
-        sizes = np.diff(starts)
-        sample, group = group_equal(words)
-        at = np.searchsorted(known, np.append(words[sample], np.uint64(END_KEY)))
-        count = counts[at]
-        # all tokens in text order, with the end of each text behind its words
-        token = np.full(len(words) + len(texts), len(sample))
-        token[np.arange(len(words)) + np.repeat(np.arange(len(texts)), sizes)] = group
-        edges = np.append(0, np.cumsum(sizes + 1))
-        flat, first = _streams(_encoder(shared, key), joined, begins, ends, starts, sample, group)
-        ids, following, opening, used = _laid_out(flat, first)
+    def model_scores(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        ids, following, opening, used = _laid_out(flat, starts)
         logs = attention.log_probabilities(parameters, place[ids], place[following], opening)[used] + share[following[used]]
-        often = count[token]
-        total = lambda x: np.add.reduceat(x, edges[:-1])
-        score = np.add.reduceat(logs, first[:-1] - np.arange(len(texts)))
-        return sizes + 1, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), score
-
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = [t or "" for t in docs["text"].to_pylist()]
-        known = answers["key"].to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, counts = known[order], answers["c"].to_numpy()[order]
-        parts = [slice_scores(texts[a:b], known, counts) for a, b in slices(texts)]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 4
-        names = ("n_tokens", "n_known", "logs", "score")
-        out = docs.select(["_id", "_held"])
-        for name, column, kind in zip(names, columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64())):
-            out = out.append_column(name, pa.array(column.astype(kind.to_pandas_dtype()), kind))
-        return out
+        return np.add.reduceat(logs, starts[:-1] - np.arange(len(starts) - 1))
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, ids = (texts[name].combine_chunks() for name in ("words", "ids"))
+        sizes, codes = words.value_lengths().to_numpy().astype(np.int64), words.flatten().to_numpy()
+        counts = np.zeros(codes.max() + 1, np.int64)
+        counts[answers["code"].to_numpy()] = answers["c"].to_numpy()
+        often = counts[codes]
+        total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+        starts, flat = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
+        cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1], SLICE_IDS)), len(starts) - 1))
+        scores = np.concatenate([model_scores(flat[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:])])
+        columns = [texts["_id"], texts["_held"], sizes, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), scores.astype(np.float64)]
+        return pa.table(columns, names=["_id", "_held", "n_tokens", "n_known", "logs", "score"])
 
     return run
 
@@ -196,25 +215,22 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     nothing is known and the attention model stays as it starts. Repeated rows count as often as they occur.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    key = f"encode {hash(tokenizer_json)}"
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("_held"))
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1
-    size = rows.agg(F.sum(F.length("text")).alias("chars"), F.sum(F.when(~F.col("_held"), words)).alias("n")).first()
-    n_train, chunks = size.n or 0, max(1, math.ceil((size.chars or 0) / CHUNK_CHARS))
-    fitted = fit_attention(stored(passages(rows.where(~F.col("_held")), shared, key), "passages"), 1 + max(Vocabulary(tokenizer_json).all_ids()))
-
-    dealt = rows.withColumn("_chunk", F.pmod(F.xxhash64("_id", "text"), F.lit(chunks)))
-    asked = dealt.groupBy("_chunk").applyInArrow(_distinct_words, "_chunk long, key long, n long")
-    same_word = Window.partitionBy("key")
-    count = F.sum("n").over(same_word)
-    first = (F.row_number().over(same_word.orderBy("_chunk")) == 1) & (count > 0)
-    answers = stored(asked.select("_chunk", "key", count.alias("c"), first.alias("first")), "word-counts")
-    kinds = answers.where("first").agg(F.count(F.lit(1)).alias("all")).first()
-    scorer = _scorer(shared, key, *fitted)
+    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(held_out, F.lit(False)).alias("_held"), F.col(text_col).alias("text"))
+    read = stored(read_texts(rows, shared, f"encode {hash(tokenizer_json)}"), "encoded-texts")
+    texts, words = read.where(F.col("ids").isNotNull()).select("_chunk", "_id", "_held", "words", "ids"), read.where(F.col("code").isNotNull())
+
+    often = np.zeros(1 + max(Vocabulary(tokenizer_json).all_ids()), np.int64)
+    for row in read.where(F.col("code").isNull() & F.col("key").isNotNull()).groupBy("key").agg(F.sum("n").alias("n")).collect():
+        often[row.key] = row.n  # at most one row for each entry of the vocabulary
+    fitted = fit_attention(texts.where(~F.col("_held")).select("ids"), often)
+
+    counts = stored(words.where("n > 0").groupBy("key").agg(F.sum("n").alias("c")), "word-counts")
+    known = counts.agg(F.count(F.lit(1)).alias("kinds"), F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()
+    answers = words.select(F.col("_chunk").alias("chunk"), "code", "key").join(counts, "key").select("chunk", "code", "c")
     schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, n_tokens long, n_known long, logs double, score double"
-    scored = dealt.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(scorer, schema)
-    base = F.col("logs") - F.col("n_tokens") * math.log10(n_train + kinds["all"] + 1)
+    scored = texts.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_scorer(*fitted), schema)
+    base = F.col("logs") - F.col("n_tokens") * math.log10(known.n + known.kinds + 1)
     return scored.select(
-        F.col("_id").alias(id_col), F.col("_held").alias("held_out"), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
+        F.col("_id").alias(id_col), F.col("_held").alias("held_out"), "n_tokens", "n_known", F.lit(known.n).cast("long").alias("train_tokens"),
         base.alias("base_score"), "score",
     )

@@ -25,7 +25,7 @@ from encore.llm.attention import distributions, forward, gradients, initial, log
 from encore.llm.bpe import Encoder, Vocabulary
 from encore.llm.fingerprints import edited, fingerprint_documents
 from encore.llm.language import held_out, identify, prototypes
-from encore.llm.language_model import passages, score_texts
+from encore.llm.language_model import passages, read_texts, score_texts
 from encore.llm.mixing import apply_mix, mix_sources
 from encore.llm.order_minhash import signatures
 from encore.llm.packing import pack_documents, place
@@ -216,14 +216,14 @@ def test_language_model(docs, vocabulary, texts):
 
 
 def test_attention_learns_from_every_subword(docs, spark, vocabulary, library, texts):
-    given = docs.select(F.col("doc_id").alias("_id"), "text")
-    found = [r.ids for r in passages(given, spark.sparkContext.broadcast(vocabulary), "every subword").collect()]
+    given = docs.select(F.col("doc_id").alias("_id"), F.lit(False).alias("_held"), "text")
+    read = read_texts(given, spark.sparkContext.broadcast(vocabulary), "every subword")
+    found = [r.ids for r in passages(read.where("ids is not null")).collect()]
     follows = Counter(pair for ids in found for pair in zip(ids, ids[1:]))
     expected = Counter()
     for text in texts:
-        if text is not None:
-            ids = [i for w in WORD.findall(text) for i in library.encode(" " + w.lower(), add_special_tokens=False).ids]
-            expected.update(zip([-1, *ids], [*ids, -1]))
+        ids = [i for w in WORD.findall(text or "") for i in library.encode(" " + w.lower(), add_special_tokens=False).ids]
+        expected.update(zip([-1, *ids], [*ids, -1]))
     assert follows == expected and max(map(len, found)) <= 257
 
 
@@ -241,9 +241,12 @@ def test_attention_gradients_and_fast_scoring():
     p = {k: v.astype(np.float64) for k, v in initial(20, np.full(20, 0.05)).items()}
     ids, following = rng.integers(0, 20, (2, 64))
     opening, used = np.array([True, False, True, False]), rng.random(64) < 0.8
-    likely = lambda: (forward(p, ids, opening) * distributions(p)[following]).sum(axis=1)
+    likely = lambda: (forward(p, ids, opening)[0] * distributions(p)[following]).sum(axis=1)
     assert np.allclose(log_probabilities(p, ids, following, opening, step=1), np.log10(likely()), atol=1e-5)
     slope = gradients(p, ids, following, opening, used)
+    met, rows = slope["inputs"]
+    slope["inputs"] = np.zeros_like(p["inputs"])
+    slope["inputs"][met] = rows
     for name, value in p.items():
         at = tuple(rng.integers(0, s) for s in value.shape)
         sides = []
