@@ -8,7 +8,7 @@ Every text is split and encoded once, in chunks of bounded size. A stored table
 text, its words as numbers within the chunk, and each chunk's distinct words with their counts. Word counts cover the whole
 corpus and are not broadcast: a join by word adds them up and returns them to the chunks that hold the word.
 The attention model is trained on the whole text of all training documents, cut into passages, in one pass: each round takes
-its share of the passages, its trainers start from common parameters and work on their own passages, and the average of
+its share of the passages, each task starts from common parameters and works on the passages that it reads, and the average of
 their results starts the next round.
 """
 
@@ -140,16 +140,30 @@ def _laid_out(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _trainer(start: dict[str, np.ndarray], place: np.ndarray, turn: int):
-    """Parameters trained on one group of passages, in rows of many."""
+    """One model for each task: the average of those trained on its passages, in rows of many parameters with the number of passages."""
 
-    def run(table: pa.Table) -> pa.Table:
-        lists = table["ids"].combine_chunks()
+    def trained(lists: list[pa.Array]) -> np.ndarray:
+        lists = pa.concat_arrays(lists)
         starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         ids, following, opening, used = _laid_out(lists.flatten().to_numpy(), starts)
         done = attention.train(start, place[ids], place[following], opening, used, rate=0.04 / (1 + turn), seed=turn)
-        flat = np.concatenate([v.ravel() for v in done.values()])
-        rows = [flat[a : a + PARAMETERS_IN_ROW] for a in range(0, len(flat), PARAMETERS_IN_ROW)]
-        return pa.table({"i": pa.array(np.arange(len(rows), dtype=np.int32)), "v": pa.array(rows, pa.list_(pa.float32()))})
+        return np.concatenate([v.ravel() for v in done.values()]) * len(lists)
+
+    def run(batches):
+        held, waiting, total, passed = [], 0, 0, 0
+        for batch in batches:
+            for a in range(0, len(batch), TRAINER_PASSAGES):
+                part = batch.column(0)[a : a + TRAINER_PASSAGES]
+                held.append(part)
+                waiting += len(part)
+                if waiting >= TRAINER_PASSAGES:
+                    total, passed, held, waiting = total + trained(held), passed + waiting, [], 0
+        if waiting:
+            total, passed = total + trained(held), passed + waiting
+        if passed:
+            rows = [total[a : a + PARAMETERS_IN_ROW] for a in range(0, len(total), PARAMETERS_IN_ROW)]
+            columns = [pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(np.full(len(rows), passed)), pa.array(rows, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["i", "n", "v"])
 
     return run
 
@@ -164,17 +178,16 @@ def fit_attention(texts: DataFrame, often: np.ndarray) -> tuple[dict[str, np.nda
     place = np.full(len(often) + 1, REST)
     place[met], place[EDGE] = np.arange(2, 2 + len(met)), END
     share = np.where(place == REST, -math.log10(max(1, len(often) - len(met))), 0)
-    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.floor((F.size("ids") - 2) / PASSAGE_TOKENS) + 1).alias("n")).first()
-    seen = np.concatenate([[size.texts, 0], often[met]]) + 1
+    n_texts = texts.count()
+    seen = np.concatenate([[n_texts, 0], often[met]]) + 1
     parameters = attention.initial(len(seen), seen / seen.sum())
-    groups = max(1, math.ceil((size.n or 0) / TRAINER_PASSAGES / ROUNDS))
-    number = F.monotonically_increasing_id()
-    dealt = passages(texts).withColumn("_number", number).select("ids", (F.col("_number") % ROUNDS).alias("_turn"), (F.floor(F.col("_number") / ROUNDS) % groups).alias("_group"))
+    dealt = passages(texts).withColumn("_turn", F.monotonically_increasing_id() % ROUNDS)
     shapes = {k: v.shape for k, v in parameters.items()}
 
-    for turn in range(ROUNDS if size.n else 0):
-        trained = dealt.where(F.col("_turn") == turn).groupBy("_group").applyInArrow(_trainer(parameters, place, turn), "i int, v array<float>")
-        averaged = trained.select("i", F.posexplode("v").alias("at", "v")).groupBy("i", "at").agg(F.avg("v").alias("v")).toPandas()
+    for turn in range(ROUNDS):
+        trained = dealt.where(F.col("_turn") == turn).select("ids").mapInArrow(_trainer(parameters, place, turn), "i int, n long, v array<float>")
+        each = trained.select("i", "n", F.posexplode("v").alias("at", "v"))
+        averaged = each.groupBy("i", "at").agg((F.sum("v") / F.sum("n")).alias("v")).toPandas()
         if len(averaged):
             flat = averaged.sort_values(["i", "at"])["v"].to_numpy(np.float32)
             ends = np.cumsum([math.prod(s) for s in shapes.values()])
