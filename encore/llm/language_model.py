@@ -181,11 +181,14 @@ def fit_attention(texts: DataFrame, often: np.ndarray) -> tuple[dict[str, np.nda
     n_texts = texts.count()
     seen = np.concatenate([[n_texts, 0], often[met]]) + 1
     parameters = attention.initial(len(seen), seen / seen.sum())
+    n = texts.agg(F.sum(F.floor((F.size("ids") - 2) / PASSAGE_TOKENS) + 1)).first()[0] or 0
+    # few texts in many files still train one model for long enough
+    tasks = max(1, math.ceil(n / TRAINER_PASSAGES / ROUNDS))
     dealt = passages(texts).withColumn("_turn", F.monotonically_increasing_id() % ROUNDS)
     shapes = {k: v.shape for k, v in parameters.items()}
 
     for turn in range(ROUNDS):
-        trained = dealt.where(F.col("_turn") == turn).select("ids").mapInArrow(_trainer(parameters, place, turn), "i int, n long, v array<float>")
+        trained = dealt.where(F.col("_turn") == turn).select("ids").coalesce(tasks).mapInArrow(_trainer(parameters, place, turn), "i int, n long, v array<float>")
         each = trained.select("i", "n", F.posexplode("v").alias("at", "v"))
         averaged = each.groupBy("i", "at").agg((F.sum("v") / F.sum("n")).alias("v")).toPandas()
         if len(averaged):
@@ -195,30 +198,39 @@ def fit_attention(texts: DataFrame, often: np.ndarray) -> tuple[dict[str, np.nda
     return parameters, place, share
 
 
-def _scorer(parameters: dict, place: np.ndarray, share: np.ndarray):
-    """For each text of a chunk: tokens, known tokens, sum of log10(count + 1), and the model's log10 probability."""
+def _model_scores(parameters: dict, place: np.ndarray, share: np.ndarray):
+    """Replaces the subword ids in the last column by the model's log10 probability of the text."""
 
-    def model_scores(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def scores(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
         ids, following, opening, used = _laid_out(flat, starts)
         logs = attention.log_probabilities(parameters, place[ids], place[following], opening)[used] + share[following[used]]
         return np.add.reduceat(logs, starts[:-1] - np.arange(len(starts) - 1))
 
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words, ids = (texts[name].combine_chunks() for name in ("words", "ids"))
-        sizes, codes = words.value_lengths().to_numpy().astype(np.int64), words.flatten().to_numpy()
-        counts = np.zeros(codes.max() + 1, np.int64)
-        counts[answers["code"].to_numpy()] = answers["c"].to_numpy()
-        often = counts[codes]
-        total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
-        starts, flat = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
-        cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1], SLICE_IDS)), len(starts) - 1))
-        scores = np.concatenate([model_scores(flat[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:])])
-        columns = [texts["_id"], texts["_held"], sizes, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), scores.astype(np.float64)]
-        return pa.table(columns, names=["_id", "_held", "n_tokens", "n_known", "logs", "score"])
+    def run(batches):
+        for batch in batches:
+            ids = batch["ids"]
+            starts, flat = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
+            cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1], SLICE_IDS)), len(batch)))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                score = scores(flat[starts[a] : starts[b]], starts[a : b + 1] - starts[a]).astype(np.float64)
+                part = batch[a:b]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(score)], names=[*part.schema.names[:-1], "score"])
 
     return run
 
 
+def _base_sums(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each text of a chunk: tokens, known tokens, and the sum of log10(count + 1)."""
+    words = texts["words"].combine_chunks()
+    sizes, codes = words.value_lengths().to_numpy().astype(np.int64), words.flatten().to_numpy()
+    counts = np.zeros(codes.max() + 1, np.int64)
+    counts[answers["code"].to_numpy()] = answers["c"].to_numpy()
+    often = counts[codes]
+    total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+    columns = [texts["_id"], texts["_held"], sizes, total((often > 0).astype(np.int64)), total(np.log10(often + 1.0)), texts["score"]]
+    return pa.table(columns, names=["_id", "_held", "n_tokens", "n_known", "logs", "score"])
+
+
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row.
 
@@ -240,8 +252,10 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col:
     counts = stored(words.where("n > 0").groupBy("key").agg(F.sum("n").alias("c")), "word-counts")
     known = counts.agg(F.count(F.lit(1)).alias("kinds"), F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()
     answers = words.select(F.col("_chunk").alias("chunk"), "code", "key").join(counts, "key").select("chunk", "code", "c")
-    schema = f"_id {docs.schema[id_col].dataType.simpleString()}, _held boolean, n_tokens long, n_known long, logs double, score double"
-    scored = texts.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_scorer(*fitted), schema)
+    id_type = docs.schema[id_col].dataType.simpleString()
+    modelled = texts.mapInArrow(_model_scores(*fitted), f"_chunk long, _id {id_type}, _held boolean, words array<int>, score double")
+    schema = f"_id {id_type}, _held boolean, n_tokens long, n_known long, logs double, score double"
+    scored = modelled.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_base_sums, schema)
     base = F.col("logs") - F.col("n_tokens") * math.log10(known.n + known.kinds + 1)
     return scored.select(
         F.col("_id").alias(id_col), F.col("_held").alias("held_out"), "n_tokens", "n_known", F.lit(known.n).cast("long").alias("train_tokens"),
