@@ -215,6 +215,15 @@ def test_language_model(docs, vocabulary, texts):
         assert rows[i].score < 0 and math.isfinite(rows[i].score)
 
 
+def test_language_model_without_training_texts(spark, vocabulary):
+    """A table without rows, then one with no training row, a missing text, a repeated row and a clashing column."""
+    schema = "doc_id long, text string, _chunk int"
+    assert score_texts(spark.createDataFrame([], schema), F.lit(False), vocabulary).count() == 0
+    held = score_texts(spark.createDataFrame([(1, "a b", 1), (None, None, 2), (1, "a b", 1)], schema), F.lit(True), vocabulary).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in held) == [(1, 0, 0, 0), (3, 0, 0, 0), (3, 0, 0, 0)]
+    assert all(r.score < 0 and math.isfinite(r.score) for r in held)
+
+
 def test_attention_learns_from_every_subword(docs, spark, vocabulary, library, texts):
     given = docs.select(F.col("doc_id").alias("_id"), F.lit(False).alias("_held"), "text")
     read = read_texts(given, spark.sparkContext.broadcast(vocabulary), "every subword")
