@@ -103,3 +103,15 @@ def test_mean_recall_report(spark, sf0001):
     assert row.n_queries == read_user_factors(spark, sf0001).count()
     assert 0.5 <= row.mean_recall_at_k <= 1 and 0 < row.approx_candidates_per_query <= row.exact_candidates_per_query
     assert row.exact_seconds_per_query > 0 and row.approx_seconds_per_query > 0
+
+
+def test_lists_of_a_large_catalog_are_final_without_a_merge(spark):
+    tracks = spark.range(70_000).select(
+        F.format_string("t%05d", "id").alias("track_id"), F.array(F.pmod("id", F.lit(701)), F.pmod("id", F.lit(13))).cast("array<float>").alias("features")
+    )
+    users = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "user_id string, features array<float>")
+    found = top_k_inner_product(users, tracks, 3)
+    after_scoring = found._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert "Window" not in after_scoring and "Repartition" not in after_scoring
+    got = {u: [r.track_id for r in sorted(found.where(F.col("user_id") == u).collect(), key=lambda r: r["rank"])] for u in "ab"}
+    assert got == {"a": ["t00700", "t01401", "t02102"], "b": ["t00012", "t00025", "t00038"]}
