@@ -54,7 +54,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
+    """The tokens of every piece of every document, and their place in sequences of 1024 tokens."""
     return pack_documents(docs, tokenizer_json())
 
 
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``data_dir``; returns the packed pieces."""
+    """Apply all stages to ``documents`` in ``data_dir``; returns the packed pieces with their tokens."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))

@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document goes in training sequences of 1024 tokens."""
-    return pack_documents(read_documents(spark, data_dir), tokenizer_json())
+    return pack_documents(read_documents(spark, data_dir), tokenizer_json(), tokens=False)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,10 +108,17 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     return dealt.groupBy("_group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Where each piece of each document goes: (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
+def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2, tokens: bool = True) -> DataFrame:
+    """Each piece of each document with its tokens and its place: (doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids).
 
-    The checksum of a piece's ids lets a writer of sequences prove that it put the right tokens in place.
+    ``ids`` holds unsigned 32-bit little-endian integers and ``ids_crc32`` their checksum. Without ``tokens`` only the
+    places and checksums are stored and returned.
     """
-    pieces = token_pieces(docs, tokenizer_json, capacity, end_id)
-    return pack(stored(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_json, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if not tokens:
+        return pack(stored(pieces.select(columns), "pieces"), capacity)
+    pieces = stored(pieces.select(*columns, "ids", F.monotonically_increasing_id().alias("_row")), "pieces")
+    # only lengths are gathered into groups; the tokens meet their places afterwards
+    places = pack(pieces.select("_row", "length"), capacity).drop("length")
+    return pieces.join(places, "_row").select(*columns, "sequence_id", "offset", "ids")

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import with_language
+from corpus_pipeline import packed, with_language
 from encore.llm import fixity, jobs
 from encore.llm.attention import distributions, forward, gradients, initial, log_probabilities
 from encore.llm.bpe import Encoder, Vocabulary
@@ -100,6 +100,14 @@ def test_packing_keeps_every_token(docs, vocabulary, library, texts):
     assert (rows.offset == before).all() and (rows.offset + rows.length).max() <= 1024
 
 
+def test_the_last_stage_of_the_corpus_returns_whole_sequences(spark, docs, library, texts):
+    rows = packed(spark, docs, "").toPandas().sort_values(["sequence_id", "offset"])
+    found = {i: b"".join(own.sort_values("piece").ids) for i, own in rows.groupby("doc_id")}
+    assert found == {i: np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for i, t in enumerate(texts)}
+    sequences = rows.groupby("sequence_id").ids.agg(b"".join)
+    assert sequences.map(len).max() <= 4 * 1024 and sequences.map(len).sum() == 4 * rows.length.sum()
+
+
 def test_packing_is_close_to_the_bound():
     lengths = np.random.default_rng(0).integers(1, 700, 5000)
     sequence, _ = place(lengths, 1024)
