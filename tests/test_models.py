@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -145,3 +146,15 @@ def test_halving_finds_a_good_configuration(spark, sf0001, tmp_path):
     log = spark.read.parquet(str(tmp_path / "log"))
     assert log.count() == 6 and log.where("iterations = 10").agg({"map": "max"}).first()[0] == best.validation_map
     assert best.n_test_users > 0 and 0 <= best.test_map <= 1
+
+
+def test_a_long_fit_frees_the_disk_of_its_exchanges(spark):
+    rows = [(u, t, float(1 + (u + t) % 5)) for u in range(40) for t in range(30) if (u * t) % 3]
+    coded = spark.createDataFrame(rows, "_u int, _t int, rating float").cache()
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files, models = [disk.getAllFiles().size()], []
+    for iterations in (3, 9):
+        models.append(als.fit_codes(coded, replace(als.IMPLICIT, rank=4, max_iter=iterations)))
+        time.sleep(2)  # files are removed in the background
+        files.append(disk.getAllFiles().size())
+    assert files[2] - files[1] < 1.5 * (files[1] - files[0]), files
