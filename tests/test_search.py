@@ -134,3 +134,16 @@ def test_marked_pairs_and_long_exclusions(spark, sf0001, monkeypatch):
     every = top_k_inner_product(users, tracks, 50, mark=plays)
     hits = every.join(plays.distinct(), ["user_id", "track_id"], "left_semi")
     assert hits.count() == every.where("marked").count() == hits.where("marked").count() > 0
+
+
+def test_recall_equals_that_of_joined_lists(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(search_jobs, "K", 20)
+    users, tracks = read_user_factors(spark, sf0001), read_track_factors(spark, sf0001)
+    forest = fo.build_forest(tracks, "track_id", trees=2, leaf_size=32)
+    exact = top_k_inner_product(users, tracks, 20)
+    queries = users.join(search_jobs.list_ends(exact, tracks, "user_id", "track_id"), "user_id")
+    found = search_jobs.returned_per_query(forest, queries, "user_id").agg(F.sum("n_returned"), F.sum("n_common")).first()
+    approx = fo.ranked(fo.search(forest, users, 20), forest, "user_id", "track_id")
+    assert tuple(found) == (approx.count(), approx.join(exact, ["user_id", "track_id"]).count()) and found[1] < exact.count()
+    plan = search_jobs.returned_per_query(forest, queries, "user_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroups" not in plan and "FlatMapGroups" not in plan
