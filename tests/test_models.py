@@ -158,3 +158,17 @@ def test_a_long_fit_frees_the_disk_of_its_exchanges(spark):
         time.sleep(2)  # files are removed in the background
         files.append(disk.getAllFiles().size())
     assert files[2] - files[1] < 1.5 * (files[1] - files[0]), files
+
+
+def test_blocks_of_a_fit_follow_cores_and_not_shuffle_partitions(spark):
+    rows = [(u, t, float(1 + (u + t) % 5)) for u in range(40) for t in range(30) if (u * t) % 3]
+    coded = spark.createDataFrame(rows, "_u int, _t int, rating float").cache()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        users, tracks = als.fit_codes(coded, replace(als.EXPLICIT, rank=2, max_iter=1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cores = spark.sparkContext.defaultParallelism
+    assert users.rdd.getNumPartitions() == tracks.rdd.getNumPartitions() == cores
+    assert users.count() == 40 and tracks.count() == 30
