@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 from dataclasses import replace
 
@@ -172,3 +173,13 @@ def test_blocks_of_a_fit_follow_cores_and_not_shuffle_partitions(spark):
     cores = spark.sparkContext.defaultParallelism
     assert users.rdd.getNumPartitions() == tracks.rdd.getNumPartitions() == cores
     assert users.count() == 40 and tracks.count() == 30
+
+
+def test_trials_run_together_and_keep_their_order(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def trial(number: int) -> int:
+        meeting.wait()  # never ends for a trial that runs alone
+        return number
+
+    assert list(model_jobs._trials(spark, trial, range(6))) == list(range(6))
