@@ -170,7 +170,7 @@ def test_blocks_of_a_fit_follow_cores_and_not_shuffle_partitions(spark):
         users, tracks = als.fit_codes(coded, replace(als.EXPLICIT, rank=2, max_iter=1))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    cores = spark.sparkContext.defaultParallelism
+    cores = max(als.MIN_BLOCKS, spark.sparkContext.defaultParallelism)
     assert users.rdd.getNumPartitions() == tracks.rdd.getNumPartitions() == cores
     assert users.count() == 40 and tracks.count() == 30
 
