@@ -189,6 +189,13 @@ def test_also_played_equals_comparing_all_audiences(spark, long_lists, chunk):
     assert sorted(map(tuple, found)) == sorted(want, key=lambda r: r[:2])
 
 
+def test_also_played_moves_no_pairs_but_the_best(spark):
+    df = plays(spark, [(f"u{u}", f"t{t}", 1) for u in range(9) for t in range(u, u + 5)])
+    plan = also_played.also_played(df, 4)._jdf.queryExecution().executedPlan().toString()
+    # pairs of tracks would come from exploded lists
+    assert "Generate" not in plan and "CartesianProduct" in plan
+
+
 def test_resampled_means_spread_like_samples_with_replacement(spark):
     rng = np.random.default_rng(4)
     values = rng.exponential(size=400)
