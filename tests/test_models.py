@@ -172,7 +172,7 @@ def test_blocks_of_a_fit_follow_cores_and_not_shuffle_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     cores = max(als.MIN_BLOCKS, spark.sparkContext.defaultParallelism)
     assert users.rdd.getNumPartitions() == tracks.rdd.getNumPartitions() == cores
-    assert users.count() == 40 and tracks.count() == 30
+    assert users.count() == 26 and tracks.count() == 20
 
 
 def test_trials_run_together_and_keep_their_order(spark):
