@@ -101,14 +101,16 @@ def recommend_unheard_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_recs(spark, data_dir, exclude_train=True)
 
 
+def _rows_of_known_users(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """(user_id, _n): rows of each user with a vector; counted first, so that users are joined and not their plays."""
+    return plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).join(users.select("user_id"), "user_id", "left_semi")
+
+
 def suggest_unheard_for_user(spark: SparkSession, data_dir: str, k: int = 10, user_id: str | None = None) -> DataFrame:
     """``k`` unheard tracks for one user, by default the factor-table user with the most train rows."""
     train = read_split(spark, data_dir, "train")
     users = read_user_factors(spark, data_dir)
-    counts = train.join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    top = counts.orderBy(F.col("_n").desc(), F.col("user_id").asc()).limit(1).select("user_id")
+    top = _rows_of_known_users(train, users).orderBy(F.col("_n").desc(), F.col("user_id").asc()).limit(1).select("user_id")
     if user_id is not None:
         top = users.where(F.col("user_id") == user_id).select("user_id")
     recs = scoring.recommend(

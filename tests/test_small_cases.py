@@ -215,3 +215,12 @@ def test_model_and_popular_list_are_compared_on_the_same_users(spark, sf0001):
     assert rows["map"].model == pytest.approx(model.map) and rows["precision_at_k"].model == pytest.approx(model.precision_at_k)
     for r in rows.values():
         assert r.n_users == model.n_users and r.low <= r.model - r.baseline <= r.high
+
+
+def test_plays_are_counted_before_users_are_looked_up(spark):
+    rows = [("u1",)] * 3 + [("u2",)] * 2 + [("u3",), (None,)]
+    users = spark.createDataFrame([("u1",), ("u1",), ("u3",), ("u4",), (None,)], "user_id string")
+    counts = factor_jobs._rows_of_known_users(spark.createDataFrame(rows, "user_id string"), users)
+    assert sorted(tuple(r) for r in counts.collect()) == [("u1", 3), ("u3", 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")  # the join reads what was counted
