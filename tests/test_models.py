@@ -161,6 +161,15 @@ def test_a_long_fit_frees_the_disk_of_its_exchanges(spark):
     assert files[2] - files[1] < 1.5 * (files[1] - files[0]), files
 
 
+def test_fitted_vectors_depend_on_the_exchanges_of_one_iteration(spark):
+    rows = [(u, t, float(1 + (u + t) % 5)) for u in range(40) for t in range(30) if (u * t) % 3]
+    coded = spark.createDataFrame(rows, "_u int, _t int, rating float").cache()
+    for config in (als.IMPLICIT, als.EXPLICIT):
+        users = [als.fit_codes(coded, replace(config, rank=4, max_iter=n))[0] for n in (3, 4)]
+        odd, even = (u._jdf.queryExecution().toRdd().toDebugString().count("CoGroupedRDD") for u in users)
+        assert odd == even > 0  # files of exchanges that vectors depend on stay on disk
+
+
 def test_blocks_of_a_fit_follow_cores_and_not_shuffle_partitions(spark):
     rows = [(u, t, float(1 + (u + t) % 5)) for u in range(40) for t in range(30) if (u * t) % 3]
     coded = spark.createDataFrame(rows, "_u int, _t int, rating float").cache()
